@@ -163,24 +163,25 @@ def nearest_join(left: DataFrame, right: DataFrame, left_on: tuple[str, str],
     return _finish(matched, l_null, out_cols, r_type)
 
 
-def previous_in_series(df: DataFrame, key: str, time: str, value: Column,
-                       out: str = "_prev", bucket_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Add ``out``: ``value`` of the previous row of the same key in time order.
-
-    Rows must have a non-NULL key and time and be unique on (key, time).
-    The first row of each (key, bucket) takes the last value of the nearest
-    earlier bucket, so a hot key is split by bucket and no row is missed.
+def last_value(df: DataFrame, key: str, time: str, value: Column, out: str,
+               inclusive: bool = False, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` of the same key in time order,
+    strictly before each row (or up to and including it when ``inclusive``).
+
+    Rows need a non-NULL key and time. Windows run per (key, time bucket),
+    and each bucket starts from the last value of the nearest earlier bucket
+    (a window over one summary row per bucket), so a hot key is split by
+    bucket and values of any age are carried.
     """
     v_type = df.select(value.alias("v")).schema["v"].dataType
     rows = df.withColumn("_b", _bucket(F.col(time), bucket_seconds)).withColumn("_v", value)
-    last_in_bucket = rows.groupBy(key, "_b").agg(F.max_by("_v", F.col(time)).alias("_s"))
-    by_key = Window.partitionBy(key).orderBy("_b")
-    carry = last_in_bucket.select(key, "_b", F.lag("_s").over(by_key).alias("_carry"))
-    w = Window.partitionBy(key, "_b").orderBy(time)
-    with_prev = (rows.withColumn("_in", F.lag("_v").over(w))
-                 .withColumn("_pos", F.row_number().over(w)))
-    joined = with_prev.join(carry, [key, "_b"], "left")
-    return (joined
-            .withColumn(out, F.when(F.col("_pos") == 1, F.col("_carry"))
-                        .otherwise(F.col("_in")).cast(v_type))
-            .drop("_b", "_v", "_in", "_pos", "_carry"))
+    per_bucket = rows.groupBy(key, "_b").agg(
+        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col(time))).alias("_s"))
+    carry = per_bucket.select(key, "_b", F.last("_s", ignorenulls=True).over(
+        Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    end = 0 if inclusive else -1
+    w = Window.partitionBy(key, "_b").orderBy(time).rowsBetween(Window.unboundedPreceding, end)
+    within = rows.withColumn("_in", F.last("_v", ignorenulls=True).over(w))
+    return (within.join(carry, [key, "_b"], "left")
+            .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")).cast(v_type))
+            .drop("_b", "_v", "_in", "_carry"))
