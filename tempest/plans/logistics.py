@@ -426,15 +426,16 @@ def delay_weather_correlation(trips: DataFrame, readings: DataFrame) -> DataFram
         pair = x.isNotNull() & F.col("late_minutes").isNotNull()
         xm = F.when(pair, x)
         ym = F.when(pair, F.col("late_minutes"))
-        return [F.count_if(pair).alias(f"_n_{measure}"), F.corr(xm, ym).alias(f"_c_{measure}"),
+        return [F.count_if(pair).alias(f"_n_{measure}"), F.covar_pop(xm, ym).alias(f"_c_{measure}"),
                 F.var_pop(xm).alias(f"_vx_{measure}"), F.var_pop(ym).alias(f"_vy_{measure}")]
 
     agg = joined.groupBy("origin_city").agg(*corr_of("rain_1h_mm"), *corr_of("wind_speed_ms"))
 
     def pick(measure: str):
-        ok = ((F.col(f"_n_{measure}") >= 2) & (F.col(f"_vx_{measure}") > 0)
-              & (F.col(f"_vy_{measure}") > 0))
-        return F.when(ok, F.col(f"_c_{measure}"))
+        vx, vy = F.col(f"_vx_{measure}"), F.col(f"_vy_{measure}")
+        ok = (F.col(f"_n_{measure}") >= 2) & (vx > 0) & (vy > 0)
+        # Pearson r = cov / sqrt(var_x * var_y), guarded so no zero is ever divided by.
+        return F.when(ok, F.col(f"_c_{measure}") / F.sqrt(F.when(ok, vx * vy)))
 
     return (agg.select("origin_city",
                        F.col("_n_rain_1h_mm").alias("pairs_rain"), pick("rain_1h_mm").alias("corr_rain"),
@@ -447,6 +448,33 @@ def delay_weather_correlation_from_tables(spark, folder):
     return delay_weather_correlation(*_tables(spark, folder, "trips", "weather_readings"))
 
 
+DELAY_WEATHER_CORRELATION_SQL = """
+WITH t AS (SELECT trip_id, origin_city, departure_time,
+                  (epoch_us(actual_arrival_time) - epoch_us(arrival_time)) / 60000000.0 AS late_minutes
+           FROM trips WHERE actual_arrival_time IS NOT NULL AND origin_city IS NOT NULL),
+c AS (
+  SELECT t.trip_id, r.rain_1h_mm, r.wind_speed_ms,
+         row_number() OVER (PARTITION BY t.trip_id
+                            ORDER BY abs(epoch(r.observed_at) - epoch(t.departure_time)),
+                                     r.observed_at) AS rn
+  FROM t JOIN weather_readings r
+    ON r.city = t.origin_city
+   AND r.observed_at BETWEEN t.departure_time - INTERVAL 1 HOUR AND t.departure_time + INTERVAL 1 HOUR),
+j AS (SELECT t.origin_city, t.late_minutes, CAST(c.rain_1h_mm AS DOUBLE) AS rain,
+             CAST(c.wind_speed_ms AS DOUBLE) AS wind
+      FROM t LEFT JOIN c ON c.trip_id = t.trip_id AND c.rn = 1)
+SELECT origin_city, count(rain) AS pairs_rain,
+       CASE WHEN count(rain) >= 2 AND var_pop(rain) > 0
+                 AND var_pop(CASE WHEN rain IS NOT NULL THEN late_minutes END) > 0
+            THEN corr(late_minutes, rain) END AS corr_rain,
+       count(wind) AS pairs_wind,
+       CASE WHEN count(wind) >= 2 AND var_pop(wind) > 0
+                 AND var_pop(CASE WHEN wind IS NOT NULL THEN late_minutes END) > 0
+            THEN corr(late_minutes, wind) END AS corr_wind
+FROM j GROUP BY origin_city
+"""
+
+
 def departure_risk_score(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """Score each scheduled trip by the hazards of its origin's current weather.
 

@@ -18,6 +18,8 @@ CASES = [
     ("late_rate_by_condition", L.late_rate_by_condition_from_tables, L.LATE_RATE_BY_CONDITION_SQL),
     ("delay_reason_by_weather", L.delay_reason_by_weather_from_tables, L.DELAY_REASON_BY_WEATHER_SQL),
     ("trip_weather_coverage", L.trip_weather_coverage_from_tables, L.TRIP_WEATHER_COVERAGE_SQL),
+    ("delay_weather_correlation", L.delay_weather_correlation_from_tables,
+     L.DELAY_WEATHER_CORRELATION_SQL),
 ]
 
 
