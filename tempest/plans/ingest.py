@@ -111,18 +111,24 @@ def reject_invalid_payloads_from_tables(spark, folder):
 
 # ---------------------------------------------------------------- loading
 
-def load_candidates(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted staged documents as reading rows (city cut to 50 characters).
+def accepted_rows(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted documents of ``with_parsed`` output as reading rows.
 
-    Acceptance guarantees that anything beyond 50 characters is trailing
-    spaces, so the cut never changes a name's visible text.
+    The city is cut to 50 characters; acceptance guarantees that anything
+    beyond 50 characters is trailing spaces, so the cut never changes a
+    name's visible text.
     """
-    accepted = keep_rows(with_parsed(staged), F.col("reject_reason").isNull())
+    accepted = keep_rows(parsed, F.col("reject_reason").isNull())
     city = F.when(F.length("city") > MAX_CITY_LENGTH, F.substring("city", 1, MAX_CITY_LENGTH)) \
         .otherwise(F.col("city"))
     return accepted.withColumn("city", city).select("doc_id", "updated_at", *extra, *FIELD_NAMES)
 
 
+def load_candidates(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted staged documents as reading rows (see ``accepted_rows``)."""
+    return accepted_rows(with_parsed(staged), extra)
+
+
 def new_readings(stored: DataFrame, candidates: DataFrame, load_time) -> DataFrame:
     """Rows to append: one per candidate key not stored yet, without ids.
 
@@ -178,7 +184,7 @@ def load_run_report(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """
     staged = with_parsed(stage_raw_latest(raw))
     keys = ["city", "observed_at"]
-    accepted = load_candidates(stage_raw_latest(raw)).select("doc_id", *keys)
+    accepted = accepted_rows(staged).select("doc_id", *keys)
     stored_keys = (stored.where(F.col("city").isNotNull() & F.col("observed_at").isNotNull())
                    .select(*keys).distinct().withColumn("_stored", F.lit(True)))
     per_key = (accepted.join(stored_keys, keys, "left")

@@ -410,11 +410,13 @@ def city_name_reconciliation_from_tables(spark, folder):
                                     read_table(spark, folder, "cities"))
 
 
-def distinct_documents_daily_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_documents_daily_approx(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct documents per requested city and day (HyperLogLog++).
 
     The sketch is mergeable, so the estimate costs a fixed few KB per group
-    whatever the volume; it is clamped to [1, landed_rows].
+    whatever the volume; at 2% relative standard deviation about 99% of
+    estimates fall within 5% of the exact count. It is clamped to
+    [1, landed_rows].
     """
     return (raw.select(requested_name().alias("requested_name"), F.to_date("updated_at").alias("date"),
                        "doc_id")
