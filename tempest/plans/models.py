@@ -38,7 +38,9 @@ def trip_features(trips: DataFrame, readings: DataFrame) -> DataFrame:
     hour = F.coalesce(F.hour("departure_time"), F.lit(0)).cast("double")
     return joined.select(
         "trip_id", "origin_city", "destination_city", "departure_time",
-        (F.col("actual_arrival_time") > F.col("arrival_time")).cast("double").alias("label"),
+        # late only when the actual arrival is known to be after the planned one
+        F.coalesce(F.col("actual_arrival_time") > F.col("arrival_time"), F.lit(False))
+        .cast("double").alias("label"),
         minutes_between("arrival_time", "actual_arrival_time").alias("late_minutes"),
         F.sin(hour * (2 * math.pi / 24)).alias("hour_sin"),
         F.cos(hour * (2 * math.pi / 24)).alias("hour_cos"),
