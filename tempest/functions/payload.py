@@ -217,6 +217,19 @@ def requested_name(doc_id: str = "doc_id") -> Column:
     return F.when(d.contains("_"), F.regexp_extract(d, r"(?s)^(.*)_[^_]*$", 1)).otherwise(d)
 
 
+def doc_id_day(doc_id: str = "doc_id") -> Column:
+    """Observation day encoded in a doc_id (its epoch-seconds suffix), NULL when unreadable.
+
+    Every version of a document shares its doc_id, so this day is a stable
+    partition for staged documents.
+    """
+    suffix = F.regexp_extract(F.col(doc_id), r"_(-?\d{1,11})$", 1)
+    seconds = F.when(suffix != "", suffix.cast("long"))
+    ok = seconds.between(0, MAX_EPOCH_SECONDS)
+    return F.when(ok, F.to_date(F.timestamp_add("SECOND", seconds,
+                                                 F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))))
+
+
 def http_status(v: Column) -> Column:
     """Top-level ``cod`` read as text ('404' whether number or string), NULL when absent."""
     n = node(v, "cod")

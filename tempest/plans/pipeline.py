@@ -79,3 +79,64 @@ def scheduled_weather_run_from_tables(spark: SparkSession, folder: str,
     cols = ["documents_scanned", "rejected", "inserted", "already_present", "superseded"]
     return spark.createDataFrame([tuple(int(report[c]) for c in cols)],
                                  ", ".join(f"{c} bigint" for c in cols))
+
+
+def stage_into(spark: SparkSession, staged_path: str, landed: DataFrame) -> dict:
+    """Upsert landed rows into the staged table (last write wins per doc_id).
+
+    The staged table is partitioned by the observation day in the doc_id;
+    only the days the landed rows touch are read, merged and overwritten.
+    Returns ``{"inserted": n, "modified": m}``: new documents, and stored
+    documents whose version changed.
+    """
+    from tempest.functions.payload import doc_id_day
+    from tempest.streaming.jobs import _exists
+
+    incoming = landed.select("doc_id", "raw_json", "updated_at").withColumn("obs_day", doc_id_day())
+    incoming = incoming.checkpoint(eager=True)
+    days = [r[0] for r in incoming.select("obs_day").distinct().collect()]
+    if _exists(spark, staged_path):
+        stored = spark.read.parquet(staged_path)
+        current = stored.where(F.col("obs_day").isin([d for d in days if d is not None])
+                               | (F.col("obs_day").isNull() if None in days else F.lit(False)))
+    else:
+        current = incoming.limit(0)
+    merged = ingest.upsert_latest(current.unionByName(incoming), ["doc_id", "obs_day"],
+                                  ["updated_at", "raw_json"], ["raw_json", "updated_at"])
+    merged = merged.checkpoint(eager=True)
+    before = current.select("doc_id", F.col("updated_at").alias("_u0"), F.col("raw_json").alias("_r0"))
+    diff = merged.join(before, "doc_id", "left").agg(
+        F.count_if(F.col("_u0").isNull()).alias("inserted"),
+        F.count_if(F.col("_u0").isNotNull() & ((F.col("_u0") != F.col("updated_at"))
+                                               | (F.col("_r0") != F.col("raw_json")))).alias("modified"))
+    counts = diff.first().asDict()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("obs_day").parquet(staged_path))
+    return {k: int(v) for k, v in counts.items()}
+
+
+def archive_old_rows(spark: SparkSession, table: str, archive: str, time_col: str, as_of,
+                     retention_days: int) -> int:
+    """Move rows older than the retention cut-off from ``table`` to ``archive``.
+
+    Both parts are checkpointed first, so the live table can be rewritten
+    in place. The archive is partitioned by cut-off date and that partition
+    is overwritten, so a rerun after a crash rewrites the same rows; a run
+    with nothing to move writes nothing, so a second run archives nothing.
+    Returns the number of rows moved.
+    """
+    from tempest.functions.time import as_date
+    import datetime as dt_
+
+    rows = spark.read.parquet(table)
+    old, kept = ingest.split_by_age(rows, time_col, as_of, retention_days)
+    old = old.checkpoint(eager=True)
+    moved = old.count()
+    if moved == 0:
+        return 0
+    kept = kept.checkpoint(eager=True)
+    cutoff = as_date(as_of) - dt_.timedelta(days=retention_days)
+    (old.withColumn("cutoff", F.lit(cutoff)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("cutoff").parquet(archive))
+    kept.write.mode("overwrite").parquet(table)
+    return moved
