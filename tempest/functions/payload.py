@@ -49,7 +49,6 @@ FIELDS = [
 FIELD_NAMES = [name for name, _, _ in FIELDS]
 INT_FIELDS = [name for name, _, kind in FIELDS if kind == "int"]
 
-_NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -75,22 +74,21 @@ def node(v: Column, path: str) -> Column:
     return F.try_variant_get(v, json_path(path), "variant")
 
 
-def value_type(n: Column) -> Column:
-    """JSON type name of a node: absent, null, number, string, boolean, object or array."""
+# One-letter JSON type codes computed once per field: n(umber), s(tring),
+# b(oolean), o(bject), a(rray), z (JSON null), i (integer number, also "n").
+def type_code(n: Column) -> Column:
     t = F.schema_of_variant(n)
-    return (F.when(n.isNull(), F.lit("absent"))
-            .when(t == "VOID", F.lit("null"))
-            .when(t.rlike(_NUMERIC_TYPES), F.lit("number"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t.startswith("OBJECT"), F.lit("object"))
-            .when(t.startswith("ARRAY"), F.lit("array"))
-            .otherwise(F.lit("other")))
+    return (F.when(t == "VOID", F.lit("z"))
+            .when(t.isin(*_INTEGER_TYPES), F.lit("i"))
+            .when(t.startswith("DECIMAL") | t.isin("FLOAT", "DOUBLE"), F.lit("n"))
+            .when(t == "STRING", F.lit("s"))
+            .when(t == "BOOLEAN", F.lit("b"))
+            .when(t.startswith("OBJECT"), F.lit("o"))
+            .when(t.startswith("ARRAY"), F.lit("a")))
 
 
 def _numeric(n: Column, t: Column, sql_type: str) -> Column:
-    ok = t.rlike(_NUMERIC_TYPES) | (t == "STRING")
-    return F.when(ok, F.try_variant_get(n, "$", sql_type))
+    return F.when(t.isin("i", "n", "s"), F.try_variant_get(n, "$", sql_type))
 
 
 def _rounded_int(n: Column, t: Column) -> Column:
@@ -98,21 +96,25 @@ def _rounded_int(n: Column, t: Column) -> Column:
     return F.round(_numeric(n, t, "decimal(38,6)"), 0)
 
 
-def int_out_of_range(n: Column, t: Column) -> Column:
-    """A number (or numeric string) whose rounded value does not fit a 32-bit INT."""
-    big = F.abs(_numeric(n, t, "double")) >= 2.0 ** 31
-    r = _rounded_int(n, t)
-    return F.coalesce(~r.between(INT_MIN, INT_MAX), big, F.lit(False))
+def int_out_of_range(n: Column, t: Column, rounded: Column) -> Column:
+    """A number (or numeric string) whose rounded value does not fit a 32-bit INT.
+
+    ``rounded`` is the field's rounded decimal; only when that overflowed
+    too (beyond 10^32) is the value read again as a double.
+    """
+    return (F.when(rounded.isNotNull(), ~rounded.between(INT_MIN, INT_MAX))
+            .when(t.isin("i", "n", "s"), F.abs(_numeric(n, t, "double")) >= 2.0 ** 31)
+            .otherwise(F.lit(False)))
 
 
-def field_value(n: Column, t: Column, kind: str) -> Column:
+def field_value(n: Column, t: Column, kind: str, rounded: Column | None = None) -> Column:
     """Value of one field from its node ``n`` and the node's type name ``t``."""
     if kind == "string":
-        return F.when(t == "STRING", F.try_variant_get(n, "$", "string"))
+        return F.when(t == "s", F.try_variant_get(n, "$", "string"))
     if kind == "decimal":
         return _numeric(n, t, "decimal(18,6)")
     if kind == "int":
-        r = _rounded_int(n, t)
+        r = _rounded_int(n, t) if rounded is None else rounded
         return F.when(r.between(INT_MIN, INT_MAX), r.cast("int"))
     if kind == "time":
         seconds = _numeric(n, t, "decimal(38,6)")
@@ -169,13 +171,25 @@ def node_at(nodes: Column, i: int) -> Column:
 
 
 def types_column(nodes: Column) -> Column:
-    """Type names of every field's node, as one array (index = field order)."""
-    return F.array(*[F.schema_of_variant(node_at(nodes, i)) for i in range(len(FIELDS))])
+    """Type codes of every field's node, as one array (index = field order)."""
+    return F.array(*[type_code(node_at(nodes, i)) for i in range(len(FIELDS))])
+
+
+INT_INDEXES = [i for i, (_, _, kind) in enumerate(FIELDS) if kind == "int"]
+
+
+def rounded_columns(nodes: Column, types: Column) -> list[Column]:
+    """``_r<i>``: each integer field as a rounded decimal, before the range check."""
+    return [_rounded_int(node_at(nodes, i), types[i]).alias(f"_r{i}") for i in INT_INDEXES]
 
 
 def value_columns(nodes: Column, types: Column) -> list[Column]:
-    """The 17 reading fields, named and typed as in the readings table."""
-    return [field_value(node_at(nodes, i), types[i], kind).alias(name)
+    """The 17 reading fields, named and typed as in the readings table.
+
+    Expects ``rounded_columns`` next to them.
+    """
+    return [field_value(node_at(nodes, i), types[i], kind,
+                        F.col(f"_r{i}") if kind == "int" else None).alias(name)
             for i, (name, _, kind) in enumerate(FIELDS)]
 
 
@@ -193,17 +207,15 @@ def reject_reason(v: Column, nodes: Column, types: Column) -> Column:
     name_text = F.col("city")
     bad_type = F.lit(False)
     for i, (col, _, _) in enumerate(FIELDS):
-        bad_type = bad_type | (node_at(nodes, i).isNotNull() & (types[i] != "VOID")
+        bad_type = bad_type | (node_at(nodes, i).isNotNull() & (types[i] != "z")
                                & F.col(col).isNull())
     out_of_range = F.lit(False)
-    for i, (col, _, kind) in enumerate(FIELDS):
-        if kind == "int":
-            out_of_range = out_of_range | int_out_of_range(node_at(nodes, i), types[i])
+    for i in INT_INDEXES:
+        out_of_range = out_of_range | int_out_of_range(node_at(nodes, i), types[i], F.col(f"_r{i}"))
     return (F.when(v.isNull(), F.lit("bad_json"))
-            .when(n("observed_at").isNull() | ~t("observed_at").isin(*_INTEGER_TYPES),
-                  F.lit("missing_time"))
+            .when(n("observed_at").isNull() | (t("observed_at") != "i"), F.lit("missing_time"))
             .when(dt_value > MAX_EPOCH_SECONDS, F.lit("bad_time"))
-            .when(n("city").isNull() | (t("city") == "VOID")
+            .when(n("city").isNull() | (t("city") == "z")
                   | (F.coalesce(F.trim(name_text), F.lit("x")) == ""), F.lit("missing_city"))
             .when(F.length(F.rtrim(name_text)) > 50, F.lit("city_too_long"))
             .when(F.length(F.col("country")) > 5, F.lit("country_too_long"))

@@ -20,8 +20,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.functions.payload import (FIELD_NAMES, nodes_column, parse_payload, reject_reason,
-                                      types_column, value_columns)
+from tempest.functions.payload import (FIELD_NAMES, INT_INDEXES, nodes_column, parse_payload,
+                                      reject_reason, rounded_columns, types_column, value_columns)
 from tempest.functions.time import (DEFAULT_AS_OF, floor_time, ntz_literal, trailing_cutoff)
 from tempest.operators.keyed import assign_ids, first_per_key, insert_if_absent, upsert_latest
 from tempest.schemas import READING_COLUMNS
@@ -70,11 +70,12 @@ def with_parsed(docs: DataFrame) -> DataFrame:
     parsed = (docs.withColumn("_v", parse_payload("raw_json"))
               .withColumn("_s", nodes_column(F.col("_v"))))
     typed = parsed.withColumn("_t", types_column(F.col("_s")))
-    valued = typed.select("*", *value_columns(F.col("_s"), F.col("_t")))
+    rounded = typed.select("*", *rounded_columns(F.col("_s"), F.col("_t")))
+    valued = rounded.select("*", *value_columns(F.col("_s"), F.col("_t")))
     return (valued.withColumn("reject_reason",
                               reject_reason(F.col("_v"), F.col("_s"), F.col("_t")))
             .withColumn("_object", F.col("_v").isNotNull())
-            .drop("_v", "_s", "_t"))
+            .drop("_v", "_s", "_t", *[f"_r{i}" for i in INT_INDEXES]))
 
 
 def keep_rows(df: DataFrame, condition) -> DataFrame:

@@ -355,9 +355,6 @@ def fetch_error_summary_from_tables(spark, folder):
     return fetch_error_summary(read_table(spark, folder, "weather_raw"))
 
 
-_TYPE_NAMES = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean"}
-
-
 def _json_type(n: Column) -> Column:
     t = F.schema_of_variant(n)
     return (F.when(n.isNull(), F.lit("absent"))
