@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempest.plans import ingest
-from tempest.schemas import READING_COLUMNS, WEATHER_READINGS
+from tempest.schemas import READING_COLUMNS, WEATHER_RAW, WEATHER_READINGS
 from tempest.sources.tables import read_table, table_path
 
 
@@ -140,3 +140,15 @@ def archive_old_rows(spark: SparkSession, table: str, archive: str, time_col: st
      .option("partitionOverwriteMode", "dynamic").partitionBy("cutoff").parquet(archive))
     kept.write.mode("overwrite").parquet(table)
     return moved
+
+
+def rebuild_history(spark: SparkSession, raw_path: str, out_path: str,
+                    run_minutes: int = ingest.RUN_MINUTES) -> int:
+    """Write the readings table the scheduled runs would have built from the
+    landed history (see ``ingest.batchwise_history_rebuild``); returns its rows."""
+    raw = spark.read.schema(WEATHER_RAW).parquet(raw_path)
+    rebuilt = ingest.batchwise_history_rebuild(raw, run_minutes).checkpoint(eager=True)
+    (rebuilt.withColumn("month", F.trunc(F.to_date("observed_at"), "month"))
+     .repartition("month").sortWithinPartitions("city", "observed_at")
+     .write.mode("overwrite").partitionBy("month").parquet(out_path))
+    return rebuilt.count()

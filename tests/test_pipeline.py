@@ -61,3 +61,11 @@ def test_scheduled_run_twice_adds_nothing_the_second_time(spark, sf_tiny):
                                     retry_delay_seconds=0)
     assert report["inserted"] == 0
     assert read_table(spark, folder, "weather_readings").count() == after_first
+
+
+def test_rebuild_history_writes_one_row_per_key(spark, sf_tiny):
+    out = _tmp(spark, "rebuilt")
+    n = pipeline.rebuild_history(spark, f"{sf_tiny}/weather_raw.parquet", out)
+    table = spark.read.parquet(out)
+    assert table.count() == n
+    assert table.select("city", "observed_at").distinct().count() == n
