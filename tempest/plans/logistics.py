@@ -481,8 +481,8 @@ def departure_risk_score(trips: DataFrame, readings: DataFrame) -> DataFrame:
     The current reading per city is a partial aggregate (one row per city),
     joined to the pending trips on the city.
     """
-    pending = trips.where(F.col("actual_arrival_time").isNull()
-                          & (F.lower(F.trim(F.col("status"))) == "scheduled"))
+    status = F.lower(F.regexp_replace(F.col("status"), r"^\s+|\s+$", ""))
+    pending = trips.where(F.col("actual_arrival_time").isNull() & (status == "scheduled"))
     current = (latest_per_key(readings.where(F.col("city").isNotNull()), ["city"],
                               [F.col("observed_at"), F.col("id")],
                               ["observed_at", "wind_speed_ms", "rain_1h_mm", "visibility_m", "temp_c"])

@@ -53,6 +53,14 @@ def trip_features(trips: DataFrame, readings: DataFrame) -> DataFrame:
         H.risk_level().alias("weather_risk_level"))
 
 
+def _materialised_features(trips: DataFrame, readings: DataFrame) -> DataFrame:
+    """Features computed once and checkpointed to the shared folder, so the
+    as-of join is not recomputed by every training pass and by scoring."""
+    from tempest.session import checkpoint_dir
+    checkpoint_dir(trips.sparkSession)
+    return trip_features(trips, readings).checkpoint(eager=True)
+
+
 def _split(features: DataFrame, split_at):
     before = F.col("departure_time") < ntz_literal(split_at)
     return features.where(before), features.where(~before)
@@ -67,7 +75,7 @@ def late_trip_model(trips: DataFrame, readings: DataFrame, split_at=DEFAULT_SPLI
     Route late rates were tried as target encodings and left out: on
     held-out trips they fitted noise and lowered the ranking quality.
     """
-    features = trip_features(trips, readings)
+    features = _materialised_features(trips, readings)
     train, test = _split(features, split_at)
     inputs = ["adverse", "rain", "wind", "visibility_km", "hour_sin", "hour_cos"]
     pipeline = Pipeline(stages=[
@@ -94,7 +102,7 @@ def lateness_regression_model(trips: DataFrame, readings: DataFrame, split_at=DE
     class from pulling estimates away from the robust overall median.
     Medians are mergeable approximate-percentile aggregates.
     """
-    features = trip_features(trips, readings)
+    features = _materialised_features(trips, readings)
     train, test = _split(features, split_at)
     median = F.percentile_approx("late_minutes", 0.5, accuracy)
     overall = train.agg(median).first()[0]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tempest.plans import ingest
 from tempest.schemas import READING_COLUMNS, WEATHER_RAW, WEATHER_READINGS
+from tempest.session import checkpoint_dir
 from tempest.sources.tables import read_table, table_path
 
 
@@ -28,6 +29,7 @@ def _append(df: DataFrame, path: str) -> None:
 
 def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime) -> dict:
     """Load the folder's raw table into its readings table; returns the counts."""
+    checkpoint_dir(spark)
     raw = read_table(spark, folder, "weather_raw")
     readings_path = table_path(folder, "weather_readings")
     try:
@@ -92,6 +94,7 @@ def stage_into(spark: SparkSession, staged_path: str, landed: DataFrame) -> dict
     from tempest.functions.payload import doc_id_day
     from tempest.streaming.jobs import _exists
 
+    checkpoint_dir(spark)
     incoming = landed.select("doc_id", "raw_json", "updated_at").withColumn("obs_day", doc_id_day())
     incoming = incoming.checkpoint(eager=True)
     days = [r[0] for r in incoming.select("obs_day").distinct().collect()]
@@ -128,6 +131,7 @@ def archive_old_rows(spark: SparkSession, table: str, archive: str, time_col: st
     from tempest.functions.time import as_date
     import datetime as dt_
 
+    checkpoint_dir(spark)
     rows = spark.read.parquet(table)
     old, kept = ingest.split_by_age(rows, time_col, as_of, retention_days)
     old = old.checkpoint(eager=True)
@@ -146,6 +150,7 @@ def rebuild_history(spark: SparkSession, raw_path: str, out_path: str,
                     run_minutes: int = ingest.RUN_MINUTES) -> int:
     """Write the readings table the scheduled runs would have built from the
     landed history (see ``ingest.batchwise_history_rebuild``); returns its rows."""
+    checkpoint_dir(spark)
     raw = spark.read.schema(WEATHER_RAW).parquet(raw_path)
     rebuilt = ingest.batchwise_history_rebuild(raw, run_minutes).checkpoint(eager=True)
     (rebuilt.withColumn("month", F.trunc(F.to_date("observed_at"), "month"))
