@@ -178,12 +178,16 @@ def replay_raw_history_from_tables(spark, folder, load_time=DEFAULT_LOAD_TIME):
 
 def load_run_report(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """Row accounting of one load: every staged document is counted once, as
-    rejected, inserted, already present or superseded.
+    rejected, inserted, already present or superseded."""
+    return report_from_parsed(stored, with_parsed(stage_raw_latest(raw)))
+
+
+def report_from_parsed(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """``load_run_report`` over staged documents already run through ``with_parsed``.
 
     Accepted documents are first reduced per key (a partial aggregate), then
     rejected documents and per-key counts are summed in one global aggregate.
     """
-    staged = with_parsed(stage_raw_latest(raw))
     keys = ["city", "observed_at"]
     accepted = accepted_rows(staged).select("doc_id", *keys)
     stored_keys = (stored.where(F.col("city").isNotNull() & F.col("observed_at").isNotNull())

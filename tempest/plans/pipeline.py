@@ -38,15 +38,22 @@ def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime) -> di
     except Exception:
         spark.createDataFrame([], WEATHER_READINGS).write.mode("overwrite").parquet(readings_path)
         stored = read_table(spark, folder, "weather_readings")
-    report = ingest.load_run_report(stored, raw).first().asDict()
-    staged = ingest.stage_raw_latest(raw)
-    fresh = ingest.new_readings(stored, ingest.load_candidates(staged), load_time)
-    rows = ingest.with_new_ids(stored, fresh).select(*READING_COLUMNS)
-    # Materialise the rows before appending to the table they were computed from.
-    rows = rows.checkpoint(eager=True)
-    _append(rows, readings_path)
-    rejects = ingest.reject_invalid_payloads(raw).withColumn("load_time", F.lit(load_time).cast("timestamp_ntz"))
-    rejects.write.mode("overwrite").parquet(table_path(folder, "rejects"))
+    # Parse the staged documents once; the report, the new rows and the
+    # rejects all read this copy.
+    parsed = ingest.with_parsed(ingest.stage_raw_latest(raw)).persist()
+    try:
+        report = ingest.report_from_parsed(stored, parsed).first().asDict()
+        fresh = ingest.new_readings(stored, ingest.accepted_rows(parsed), load_time)
+        rows = ingest.with_new_ids(stored, fresh).select(*READING_COLUMNS)
+        # Materialise the rows before appending to the table they were computed from.
+        rows = rows.checkpoint(eager=True)
+        _append(rows, readings_path)
+        rejects = (ingest.keep_rows(parsed, F.col("reject_reason").isNotNull())
+                   .select("doc_id", "updated_at", "raw_json", "reject_reason")
+                   .withColumn("load_time", F.lit(load_time).cast("timestamp_ntz")))
+        rejects.write.mode("overwrite").parquet(table_path(folder, "rejects"))
+    finally:
+        parsed.unpersist()
     return report
 
 
