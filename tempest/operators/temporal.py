@@ -63,7 +63,7 @@ def _prepare(left: DataFrame, right: DataFrame, left_on: tuple[str, str],
     rrows = (right.where(F.col(rkey).isNotNull() & F.col(rtime).isNotNull())
              .select(F.col(rkey).alias("_k"), F.col(rtime).alias("_t"), packed_right.alias("_r")))
     out_cols = [f"_l.{c}" for c in left_cols] + [f"_m.{matched_as}"] + [f"_m.{out}" for _, out in spec]
-    return l_ok, l_null, rrows, out_cols, packed_right
+    return l_ok, l_null, rrows, out_cols
 
 
 def _finish(matched: DataFrame, l_null: DataFrame, out_cols: list[str], r_type) -> DataFrame:
@@ -84,8 +84,7 @@ def asof_join(left: DataFrame, right: DataFrame, left_on: tuple[str, str],
     an older one. Among right rows tied on key and time the greatest row
     wins, which keeps the result deterministic.
     """
-    l_ok, l_null, rrows, out_cols, packed = _prepare(left, right, left_on, right_on,
-                                                     columns, matched_as)
+    l_ok, l_null, rrows, out_cols = _prepare(left, right, left_on, right_on, columns, matched_as)
     r_type = rrows.schema["_r"].dataType
     lb = l_ok.withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
     rb = rrows.withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
@@ -129,8 +128,7 @@ def nearest_join(left: DataFrame, right: DataFrame, left_on: tuple[str, str],
     """
     if bucket_seconds < tolerance_seconds:
         raise ValueError("bucket_seconds must be at least tolerance_seconds")
-    l_ok, l_null, rrows, out_cols, packed = _prepare(left, right, left_on, right_on,
-                                                     columns, matched_as)
+    l_ok, l_null, rrows, out_cols = _prepare(left, right, left_on, right_on, columns, matched_as)
     r_type = rrows.schema["_r"].dataType
     l_type = l_ok.schema["_l"].dataType
     lb = l_ok.withColumn("_b", _bucket(F.col("_t"), bucket_seconds))

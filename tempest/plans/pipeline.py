@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tempest.plans import ingest
 from tempest.schemas import READING_COLUMNS, WEATHER_RAW, WEATHER_READINGS
 from tempest.session import checkpoint_dir
-from tempest.sources.tables import read_table, table_path
+from tempest.sources.tables import path_exists, read_table, table_path
 
 
 def _append(df: DataFrame, path: str) -> None:
@@ -99,13 +99,12 @@ def stage_into(spark: SparkSession, staged_path: str, landed: DataFrame) -> dict
     documents whose version changed.
     """
     from tempest.functions.payload import doc_id_day
-    from tempest.streaming.jobs import _exists
 
     checkpoint_dir(spark)
     incoming = landed.select("doc_id", "raw_json", "updated_at").withColumn("obs_day", doc_id_day())
     incoming = incoming.checkpoint(eager=True)
     days = [r[0] for r in incoming.select("obs_day").distinct().collect()]
-    if _exists(spark, staged_path):
+    if path_exists(spark, staged_path):
         stored = spark.read.parquet(staged_path)
         current = stored.where(F.col("obs_day").isin([d for d in days if d is not None])
                                | (F.col("obs_day").isNull() if None in days else F.lit(False)))
