@@ -125,6 +125,15 @@ def accepted_rows(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return accepted.withColumn("city", city).select("doc_id", "updated_at", *extra, *FIELD_NAMES)
 
 
+def conform_readings(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected): staged documents as typed reading rows, and the
+    documents that cannot become one with their reject reason."""
+    parsed = with_parsed(staged)
+    rejected = (keep_rows(parsed, F.col("reject_reason").isNotNull())
+                .select("doc_id", "updated_at", "raw_json", "reject_reason"))
+    return accepted_rows(parsed), rejected
+
+
 def load_candidates(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Accepted staged documents as reading rows (see ``accepted_rows``)."""
     return accepted_rows(with_parsed(staged), extra)
