@@ -414,7 +414,12 @@ GROUP BY 1
 
 
 def delay_weather_correlation(trips: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per origin, Pearson correlation of lateness with rain and with wind at departure."""
+    """Per origin, Pearson correlation of lateness with rain and with wind at departure.
+
+    ``pairs_*`` counts trips whose matched reading has the measure; the
+    correlation uses those whose lateness is known too (a trip can have an
+    actual arrival but no planned one).
+    """
     arrived = (trips.where(F.col("actual_arrival_time").isNotNull() & F.col("origin_city").isNotNull())
                .select("trip_id", "origin_city", "departure_time",
                        minutes_between("arrival_time", "actual_arrival_time").alias("late_minutes")))
@@ -423,17 +428,18 @@ def delay_weather_correlation(trips: DataFrame, readings: DataFrame) -> DataFram
 
     def corr_of(measure: str):
         x = F.col(measure).cast("double")
-        pair = x.isNotNull() & F.col("late_minutes").isNotNull()
-        xm = F.when(pair, x)
-        ym = F.when(pair, F.col("late_minutes"))
-        return [F.count_if(pair).alias(f"_n_{measure}"), F.covar_pop(xm, ym).alias(f"_c_{measure}"),
+        both = x.isNotNull() & F.col("late_minutes").isNotNull()
+        xm = F.when(both, x)
+        ym = F.when(both, F.col("late_minutes"))
+        return [F.count(x).alias(f"_n_{measure}"), F.count_if(both).alias(f"_b_{measure}"),
+                F.covar_pop(xm, ym).alias(f"_c_{measure}"),
                 F.var_pop(xm).alias(f"_vx_{measure}"), F.var_pop(ym).alias(f"_vy_{measure}")]
 
     agg = joined.groupBy("origin_city").agg(*corr_of("rain_1h_mm"), *corr_of("wind_speed_ms"))
 
     def pick(measure: str):
         vx, vy = F.col(f"_vx_{measure}"), F.col(f"_vy_{measure}")
-        ok = (F.col(f"_n_{measure}") >= 2) & (vx > 0) & (vy > 0)
+        ok = (F.col(f"_b_{measure}") >= 2) & (vx > 0) & (vy > 0)
         # Pearson r = cov / sqrt(var_x * var_y), guarded so no zero is ever divided by.
         return F.when(ok, F.col(f"_c_{measure}") / F.sqrt(F.when(ok, vx * vy)))
 
@@ -464,11 +470,13 @@ j AS (SELECT t.origin_city, t.late_minutes, CAST(c.rain_1h_mm AS DOUBLE) AS rain
              CAST(c.wind_speed_ms AS DOUBLE) AS wind
       FROM t LEFT JOIN c ON c.trip_id = t.trip_id AND c.rn = 1)
 SELECT origin_city, count(rain) AS pairs_rain,
-       CASE WHEN count(rain) >= 2 AND var_pop(rain) > 0
+       CASE WHEN count(rain + late_minutes) >= 2
+                 AND var_pop(CASE WHEN late_minutes IS NOT NULL THEN rain END) > 0
                  AND var_pop(CASE WHEN rain IS NOT NULL THEN late_minutes END) > 0
             THEN corr(late_minutes, rain) END AS corr_rain,
        count(wind) AS pairs_wind,
-       CASE WHEN count(wind) >= 2 AND var_pop(wind) > 0
+       CASE WHEN count(wind + late_minutes) >= 2
+                 AND var_pop(CASE WHEN late_minutes IS NOT NULL THEN wind END) > 0
                  AND var_pop(CASE WHEN wind IS NOT NULL THEN late_minutes END) > 0
             THEN corr(late_minutes, wind) END AS corr_wind
 FROM j GROUP BY origin_city

@@ -26,3 +26,9 @@ CASES = [
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_trip_query_matches_sql(spark, sf_small, name, fn, sql):
     assert_same(fn(spark, sf_small), duck(sf_small, sql))
+
+
+@pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
+def test_trip_query_matches_sql_on_odd_rows(spark, data_root, name, fn, sql):
+    folder = f"{data_root}/odd"
+    assert_same(fn(spark, folder), duck(folder, sql))

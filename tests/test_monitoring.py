@@ -76,3 +76,9 @@ def test_distinct_documents_close_to_exact(spark, sf_small):
     close = sum(1 for r in rows if abs(r.approx_documents - r.exact) <= 0.05 * r.exact)
     assert close >= 0.95 * len(rows)
     assert all(1 <= r.approx_documents <= r.landed_rows for r in rows)
+
+
+@pytest.mark.parametrize("name,fn,sql", CASES[6:], ids=[c[0] for c in CASES[6:]])
+def test_audit_matches_sql_on_odd_rows(spark, data_root, name, fn, sql):
+    folder = f"{data_root}/odd"
+    assert_same(fn(spark, folder), duck(folder, sql))
