@@ -14,7 +14,7 @@ T = dt.datetime(2025, 11, 28, 12, 0)
 
 
 def readings(spark, rows):
-    """rows: dicts of reading fields; missing fields are NULL."""
+    """Made-up readings for the tests. rows: dicts of fields; missing fields are NULL."""
     full = []
     for i, r in enumerate(rows):
         base = {f.name: None for f in WEATHER_READINGS.fields}

@@ -12,6 +12,7 @@ T0 = dt.datetime(2025, 11, 1, 12, 0, 0)
 
 
 def body(**kw):
+    # A made-up service response for the tests; ``...`` removes a key.
     base = {"name": "Lagos", "dt": 1761998400, "sys": {"country": "NG"},
             "coord": {"lat": 6.45, "lon": 3.4},
             "main": {"temp": 31.2, "feels_like": 36.05, "pressure": 1009, "humidity": 84},

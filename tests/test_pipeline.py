@@ -14,6 +14,7 @@ def _tmp(spark, name):
 
 
 def _body(temp):
+    # A made-up service response for the tests.
     return json.dumps({"name": "Lagos", "dt": 1761998400, "main": {"temp": temp}})
 
 
