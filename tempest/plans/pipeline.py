@@ -47,7 +47,11 @@ def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime) -> di
         rows = ingest.with_new_ids(stored, fresh).select(*READING_COLUMNS)
         # Materialise the rows before appending to the table they were computed from.
         rows = rows.checkpoint(eager=True)
-        _append(rows, readings_path)
+        if "month" in stored.columns:
+            rows.withColumn("month", F.trunc(F.to_date("observed_at"), "month")) \
+                .write.mode("append").partitionBy("month").parquet(readings_path)
+        else:
+            _append(rows, readings_path)
         rejects = (ingest.keep_rows(parsed, F.col("reject_reason").isNotNull())
                    .select("doc_id", "updated_at", "raw_json", "reject_reason")
                    .withColumn("load_time", F.lit(load_time).cast("timestamp_ntz")))
@@ -80,8 +84,10 @@ def scheduled_weather_run_from_tables(spark: SparkSession, folder: str,
     from tempest.sources.fetch import replay_fetch
 
     work = scratch_path(spark, "scheduled-run")
-    for name in ("weather_raw", "weather_readings"):
-        read_table(spark, folder, name).write.parquet(table_path(work, name))
+    read_table(spark, folder, "weather_raw").write.parquet(table_path(work, "weather_raw"))
+    (read_table(spark, folder, "weather_readings")
+     .withColumn("month", F.trunc(F.to_date("observed_at"), "month"))
+     .write.partitionBy("month").parquet(table_path(work, "weather_readings")))
     landed = replay_fetch(read_table(spark, folder, "cities"), read_table(spark, work, "weather_raw"),
                           run_time).checkpoint(eager=True)
     report = scheduled_run(spark, work, landed, run_time, retry_delay_seconds=0)

@@ -24,7 +24,19 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trailing(readings: DataFrame, as_of, days: int) -> DataFrame:
-    return readings.where(F.col("observed_at") >= trailing_cutoff(as_of, days))
+    """Rows observed at or after midnight ``days`` days before ``as_of``.
+
+    A readings table partitioned by ``month`` (first day of the observation
+    month) also gets the matching month predicate, so whole partitions are
+    skipped instead of every file's footer being read.
+    """
+    kept = readings.where(F.col("observed_at") >= trailing_cutoff(as_of, days))
+    if "month" in readings.columns:
+        import datetime as _dt
+        from tempest.functions.time import as_date
+        first = as_date(as_of) - _dt.timedelta(days=days)
+        kept = kept.where(F.col("month") >= F.lit(first.replace(day=1)))
+    return kept
 
 
 # ---------------------------------------------------------------- trends

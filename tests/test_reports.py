@@ -32,3 +32,20 @@ def test_report_matches_sql(spark, sf_small, name, fn, sql):
 def test_report_matches_sql_on_odd_rows(spark, data_root, name, fn, sql):
     folder = f"{data_root}/odd"
     assert_same(fn(spark, folder), duck(folder, sql))
+
+
+def test_month_partitioned_table_gives_same_report_and_prunes(spark, sf_small):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tempest.sources.tables import read_table
+    folder = tempfile.mkdtemp(prefix="run-")
+    (read_table(spark, sf_small, "weather_readings")
+     .withColumn("month", F.trunc(F.to_date("observed_at"), "month"))
+     .write.partitionBy("month").parquet(f"{folder}/weather_readings.parquet"))
+    flat = R.daily_weather_trends_from_tables(spark, sf_small)
+    parted = R.daily_weather_trends_from_tables(spark, folder)
+    assert sorted(map(str, flat.collect())) == sorted(map(str, parted.collect()))
+    plan = parted._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
