@@ -47,11 +47,14 @@ def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime) -> di
         rows = ingest.with_new_ids(stored, fresh).select(*READING_COLUMNS)
         # Materialise the rows before appending to the table they were computed from.
         rows = rows.checkpoint(eager=True)
+        # Sorted by city and time inside each file, so Parquet min/max
+        # statistics let city and time filters skip row groups.
         if "month" in stored.columns:
-            rows.withColumn("month", F.trunc(F.to_date("observed_at"), "month")) \
-                .write.mode("append").partitionBy("month").parquet(readings_path)
+            (rows.withColumn("month", F.trunc(F.to_date("observed_at"), "month"))
+             .repartition("month").sortWithinPartitions("city", "observed_at")
+             .write.mode("append").partitionBy("month").parquet(readings_path))
         else:
-            _append(rows, readings_path)
+            _append(rows.sortWithinPartitions("city", "observed_at"), readings_path)
         rejects = (ingest.keep_rows(parsed, F.col("reject_reason").isNotNull())
                    .select("doc_id", "updated_at", "raw_json", "reject_reason")
                    .withColumn("load_time", F.lit(load_time).cast("timestamp_ntz")))
