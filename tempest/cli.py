@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.show:
             df.show(args.show, truncate=False)
         elif args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.mode("errorifexists").parquet(args.out)
         else:
             parser.error("give --out or --show")
     elif args.command == "load":

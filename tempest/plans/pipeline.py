@@ -32,12 +32,9 @@ def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime) -> di
     checkpoint_dir(spark)
     raw = read_table(spark, folder, "weather_raw")
     readings_path = table_path(folder, "weather_readings")
-    try:
-        stored = read_table(spark, folder, "weather_readings")
-        stored.schema  # resolve now: a missing table is created empty below
-    except Exception:
-        spark.createDataFrame([], WEATHER_READINGS).write.mode("overwrite").parquet(readings_path)
-        stored = read_table(spark, folder, "weather_readings")
+    if not path_exists(spark, readings_path):
+        spark.createDataFrame([], WEATHER_READINGS).write.mode("errorifexists").parquet(readings_path)
+    stored = read_table(spark, folder, "weather_readings")
     # Parse the staged documents once; the report, the new rows and the
     # rejects all read this copy.
     parsed = ingest.with_parsed(ingest.stage_raw_latest(raw)).persist()
@@ -58,7 +55,8 @@ def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime) -> di
         rejects = (ingest.keep_rows(parsed, F.col("reject_reason").isNotNull())
                    .select("doc_id", "updated_at", "raw_json", "reject_reason")
                    .withColumn("load_time", F.lit(load_time).cast("timestamp_ntz")))
-        rejects.write.mode("overwrite").parquet(table_path(folder, "rejects"))
+        # The rejects table is a log: each load appends its own rejects.
+        rejects.write.mode("append").parquet(table_path(folder, "rejects"))
     finally:
         parsed.unpersist()
     return report
@@ -102,46 +100,54 @@ def scheduled_weather_run_from_tables(spark: SparkSession, folder: str,
 def stage_into(spark: SparkSession, staged_path: str, landed: DataFrame) -> dict:
     """Upsert landed rows into the staged table (last write wins per doc_id).
 
-    The staged table is partitioned by the observation day in the doc_id;
-    only the days the landed rows touch are read, merged and overwritten.
-    Returns ``{"inserted": n, "modified": m}``: new documents, and stored
-    documents whose version changed.
+    The staged table only ever grows: a run appends the versions that beat
+    what is staged, partitioned by the observation day in the doc_id, and
+    ``staged_view`` keeps the latest version per doc_id on read (a partial
+    aggregate). Only the days the landed rows touch are read. Returns
+    ``{"inserted": n, "modified": m}``: new documents, and staged documents
+    whose version changed.
     """
     from tempest.functions.payload import doc_id_day
 
     checkpoint_dir(spark)
     incoming = landed.select("doc_id", "raw_json", "updated_at").withColumn("obs_day", doc_id_day())
-    incoming = incoming.checkpoint(eager=True)
+    incoming = ingest.upsert_latest(incoming, ["doc_id", "obs_day"], ["updated_at", "raw_json"],
+                                    ["raw_json", "updated_at"]).checkpoint(eager=True)
     days = [r[0] for r in incoming.select("obs_day").distinct().collect()]
     if path_exists(spark, staged_path):
-        stored = spark.read.parquet(staged_path)
+        stored = staged_view(spark, staged_path, keep_day=True)
         current = stored.where(F.col("obs_day").isin([d for d in days if d is not None])
                                | (F.col("obs_day").isNull() if None in days else F.lit(False)))
     else:
         current = incoming.limit(0)
-    merged = ingest.upsert_latest(current.unionByName(incoming), ["doc_id", "obs_day"],
-                                  ["updated_at", "raw_json"], ["raw_json", "updated_at"])
-    merged = merged.checkpoint(eager=True)
     before = current.select("doc_id", F.col("updated_at").alias("_u0"), F.col("raw_json").alias("_r0"))
-    diff = merged.join(before, "doc_id", "left").agg(
-        F.count_if(F.col("_u0").isNull()).alias("inserted"),
-        F.count_if(F.col("_u0").isNotNull() & ((F.col("_u0") != F.col("updated_at"))
-                                               | (F.col("_r0") != F.col("raw_json")))).alias("modified"))
-    counts = diff.first().asDict()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("obs_day").parquet(staged_path))
+    newer = (incoming.join(before, "doc_id", "left")
+             .where(F.col("_u0").isNull()
+                    | (F.struct("updated_at", "raw_json") > F.struct("_u0", "_r0")))
+             .checkpoint(eager=True))
+    counts = newer.agg(F.count_if(F.col("_u0").isNull()).alias("inserted"),
+                       F.count_if(F.col("_u0").isNotNull()).alias("modified")).first().asDict()
+    (newer.select("doc_id", "raw_json", "updated_at", "obs_day").repartition("obs_day")
+     .write.mode("append").partitionBy("obs_day").parquet(staged_path))
     return {k: int(v) for k, v in counts.items()}
 
 
-def archive_old_rows(spark: SparkSession, table: str, archive: str, time_col: str, as_of,
-                     retention_days: int) -> int:
-    """Move rows older than the retention cut-off from ``table`` to ``archive``.
+def staged_view(spark: SparkSession, staged_path: str, keep_day: bool = False) -> DataFrame:
+    """The staged documents: the latest appended version of each doc_id."""
+    log = spark.read.parquet(staged_path)
+    keys = ["doc_id", "obs_day"] if keep_day else ["doc_id"]
+    return ingest.upsert_latest(log, keys, ["updated_at", "raw_json"], ["raw_json", "updated_at"])
+
+
+def archive_old_rows(spark: SparkSession, table: str, archive: str, live_out: str,
+                     time_col: str, as_of, retention_days: int) -> int:
+    """Move rows older than the retention cut-off out of ``table``.
 
-    Both parts are checkpointed first, so the live table can be rewritten
-    in place. The archive is partitioned by cut-off date and that partition
-    is overwritten, so a rerun after a crash rewrites the same rows; a run
-    with nothing to move writes nothing, so a second run archives nothing.
-    Returns the number of rows moved.
+    Old rows are appended to ``archive`` under a ``cutoff=`` partition; the
+    remaining rows are written to ``live_out``, a new folder that replaces
+    ``table`` for readers. Nothing is deleted. A run whose cut-off partition
+    already exists in the archive does not append it again, and a run on the
+    new live table finds nothing to move. Returns the number of rows moved.
     """
     from tempest.functions.time import as_date
     import datetime as dt_
@@ -149,18 +155,14 @@ def archive_old_rows(spark: SparkSession, table: str, archive: str, time_col: st
     checkpoint_dir(spark)
     rows = spark.read.parquet(table)
     old, kept = ingest.split_by_age(rows, time_col, as_of, retention_days)
+    cutoff = as_date(as_of) - dt_.timedelta(days=retention_days)
     old = old.checkpoint(eager=True)
     moved = old.count()
-    if moved == 0:
-        return 0
-    kept = kept.checkpoint(eager=True)
-    cutoff = as_date(as_of) - dt_.timedelta(days=retention_days)
-    (old.withColumn("cutoff", F.lit(cutoff)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("cutoff").parquet(archive))
-    kept.write.mode("overwrite").parquet(table)
+    if moved and not path_exists(spark, f"{archive.rstrip('/')}/cutoff={cutoff.isoformat()}"):
+        old.withColumn("cutoff", F.lit(cutoff)).write.mode("append").partitionBy("cutoff").parquet(archive)
+    kept.write.mode("errorifexists").parquet(live_out)
     return moved
 
-
 def rebuild_history(spark: SparkSession, raw_path: str, out_path: str,
                     run_minutes: int = ingest.RUN_MINUTES) -> int:
     """Write the readings table the scheduled runs would have built from the
@@ -170,5 +172,5 @@ def rebuild_history(spark: SparkSession, raw_path: str, out_path: str,
     rebuilt = ingest.batchwise_history_rebuild(raw, run_minutes).checkpoint(eager=True)
     (rebuilt.withColumn("month", F.trunc(F.to_date("observed_at"), "month"))
      .repartition("month").sortWithinPartitions("city", "observed_at")
-     .write.mode("overwrite").partitionBy("month").parquet(out_path))
+     .write.mode("errorifexists").partitionBy("month").parquet(out_path))
     return rebuilt.count()

@@ -28,7 +28,7 @@ def test_stage_into_counts_inserted_and_modified(spark):
                                    ("Accra_1761998400", _body(0), t0 - dt.timedelta(hours=1)),
                                    ("Lome_1761998400", _body(4), t0)], WEATHER_RAW)
     assert pipeline.stage_into(spark, path, later) == {"inserted": 1, "modified": 1}
-    staged = {r.doc_id: r.raw_json for r in spark.read.parquet(path).collect()}
+    staged = {r.doc_id: r.raw_json for r in pipeline.staged_view(spark, path).collect()}
     assert staged == {"Lagos_1761998400": _body(3), "Accra_1761998400": _body(2),
                       "Lome_1761998400": _body(4)}
     assert pipeline.stage_into(spark, path, later) == {"inserted": 0, "modified": 0}
@@ -36,15 +36,20 @@ def test_stage_into_counts_inserted_and_modified(spark):
 
 def test_archive_moves_old_rows_once(spark, sf_tiny):
     table, archive = _tmp(spark, "live"), _tmp(spark, "archive")
+    live_out, live_again = _tmp(spark, "live-1"), _tmp(spark, "live-2")
     source = read_table(spark, sf_tiny, "weather_readings")
     source.write.parquet(table)
     total = source.count()
-    moved = pipeline.archive_old_rows(spark, table, archive, "observed_at", "2025-12-01", 90)
+    moved = pipeline.archive_old_rows(spark, table, archive, live_out, "observed_at", "2025-12-01", 90)
     assert moved > 0
-    live = spark.read.parquet(table)
+    live = spark.read.parquet(live_out)
     assert live.count() + spark.read.parquet(archive).count() == total
     assert live.where(F.col("observed_at") < F.lit("2025-09-02").cast("timestamp_ntz")).count() == 0
-    assert pipeline.archive_old_rows(spark, table, archive, "observed_at", "2025-12-01", 90) == 0
+    assert pipeline.archive_old_rows(spark, live_out, archive, live_again, "observed_at",
+                                     "2025-12-01", 90) == 0
+    assert spark.read.parquet(archive).count() == moved
+    # a rerun of the same move does not archive the rows twice
+    pipeline.archive_old_rows(spark, table, archive, _tmp(spark, "live-3"), "observed_at", "2025-12-01", 90)
     assert spark.read.parquet(archive).count() == moved
 
 
