@@ -552,3 +552,45 @@ def delay_quantiles_approx(trips: DataFrame, accuracy: int = 10_000) -> DataFram
 
 def delay_quantiles_approx_from_tables(spark, folder):
     return delay_quantiles_approx(read_table(spark, folder, "trips"))
+
+
+def route_risk_trend(trips: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per route and week of departure (weeks start on Monday, UTC), trips,
+    adverse departures and late arrivals, to see whether a route gets worse.
+
+    Same classification as ``route_weather_risk``; the week is a plain
+    grouping column, so the aggregate stays partial under a hot route.
+    """
+    routed = trips.where(F.col("origin_city").isNotNull() & F.col("destination_city").isNotNull()
+                         & F.col("departure_time").isNotNull())
+    classed = trips_with_departure_class(routed, readings)
+    week = F.date_trunc("week", F.to_date("departure_time")).cast("date")
+    arrived = F.col("actual_arrival_time").isNotNull()
+    return (classed.groupBy("origin_city", "destination_city", week.alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(F.col("weather_risk_level") == "Adverse Weather").alias("adverse_departures"),
+                 F.count_if(arrived).alias("arrived_trips"),
+                 F.count_if(late_condition()).alias("late_trips"))
+            .withColumn("adverse_share", F.col("adverse_departures") / F.col("trips"))
+            .withColumn("late_share", F.when(F.col("arrived_trips") > 0,
+                                             F.col("late_trips") / F.col("arrived_trips")))
+            .orderBy("origin_city", "destination_city", "week_start"))
+
+
+def route_risk_trend_from_tables(spark, folder):
+    return route_risk_trend(*_tables(spark, folder, "trips", "weather_readings"))
+
+
+ROUTE_RISK_TREND_SQL = _asof_cte(
+    "WHERE origin_city IS NOT NULL AND destination_city IS NOT NULL AND departure_time IS NOT NULL") + """
+SELECT origin_city, destination_city, CAST(date_trunc('week', departure_time) AS DATE) AS week_start,
+       count(*) AS trips,
+       count(*) FILTER (WHERE weather_risk_level = 'Adverse Weather') AS adverse_departures,
+       count(actual_arrival_time) AS arrived_trips,
+       count(*) FILTER (WHERE actual_arrival_time > arrival_time) AS late_trips,
+       count(*) FILTER (WHERE weather_risk_level = 'Adverse Weather') / count(*) AS adverse_share,
+       CASE WHEN count(actual_arrival_time) > 0 THEN
+         count(*) FILTER (WHERE actual_arrival_time > arrival_time) / count(actual_arrival_time)
+       END AS late_share
+FROM a GROUP BY 1, 2, 3
+"""

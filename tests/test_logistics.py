@@ -20,6 +20,7 @@ CASES = [
     ("trip_weather_coverage", L.trip_weather_coverage_from_tables, L.TRIP_WEATHER_COVERAGE_SQL),
     ("delay_weather_correlation", L.delay_weather_correlation_from_tables,
      L.DELAY_WEATHER_CORRELATION_SQL),
+    ("route_risk_trend", L.route_risk_trend_from_tables, L.ROUTE_RISK_TREND_SQL),
 ]
 
 
