@@ -149,3 +149,35 @@ def test_session_time_zone_changes_nothing(spark, sf_small):
         assert sorted(map(str, logistics.nearest_reading_within_hour_from_tables(spark, sf_small).collect())) == joins
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_hot_key_matches_duckdb_and_is_split_by_bucket(spark):
+    import duckdb
+    from pyspark.sql import functions as F
+
+    # Generated rows: city "hot" holds nine readings and trips in ten.
+    readings = (spark.range(0, 20000)
+                .select(F.when(F.col("id") % 10 == 0, "cold").otherwise("hot").alias("k"),
+                        F.timestamp_add("SECOND", (F.col("id") * 7919 % 5_184_000),
+                                        F.lit(BASE).cast("timestamp_ntz")).alias("t"),
+                        (F.col("id") % 97).cast("int").alias("v"))
+                .dropDuplicates(["k", "t"]))
+    trips = (spark.range(0, 5000)
+             .select(F.col("id").alias("lid"),
+                     F.when(F.col("id") % 10 == 0, "cold").otherwise("hot").alias("k"),
+                     F.timestamp_add("SECOND", (F.col("id") * 104729 % 5_300_000) - 50_000,
+                                     F.lit(BASE).cast("timestamp_ntz")).alias("t")))
+    joined = asof_join(trips, readings, ("k", "t"), ("k", "t"), ["v"], matched_as="m")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_k" in plan and "_b" in plan
+    got = sorted((r.lid, r.m, r.v) for r in joined.collect())
+
+    con = duckdb.connect()
+    con.register("l", trips.toPandas())
+    con.register("r", readings.toPandas())
+    expected = sorted(tuple(None if x != x else x for x in row) for row in con.execute(
+        "SELECT l.lid, r.t, r.v FROM l ASOF LEFT JOIN r ON l.k = r.k AND l.t >= r.t").fetchall())
+    assert len(got) == 5000
+    assert [(a, None if b is None else b.replace(tzinfo=None), c) for a, b, c in got] == \
+        [(a, None if b is None else b.to_pydatetime() if hasattr(b, "to_pydatetime") else b,
+          None if c is None else int(c)) for a, b, c in expected]
