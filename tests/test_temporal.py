@@ -181,3 +181,35 @@ def test_hot_key_matches_duckdb_and_is_split_by_bucket(spark):
     assert [(a, None if b is None else b.replace(tzinfo=None), c) for a, b, c in got] == \
         [(a, None if b is None else b.to_pydatetime() if hasattr(b, "to_pydatetime") else b,
           None if c is None else int(c)) for a, b, c in expected]
+
+
+def test_hot_key_nearest_matches_duckdb(spark):
+    import duckdb
+    from pyspark.sql import functions as F
+
+    # Generated rows: city "hot" holds nine readings and trips in ten.
+    readings = (spark.range(0, 20000)
+                .select(F.when(F.col("id") % 10 == 0, "cold").otherwise("hot").alias("k"),
+                        F.timestamp_add("SECOND", (F.col("id") * 7919 % 5_184_000),
+                                        F.lit(BASE).cast("timestamp_ntz")).alias("t"),
+                        (F.col("id") % 97).cast("int").alias("v"))
+                .dropDuplicates(["k", "t"]))
+    trips = (spark.range(0, 5000)
+             .select(F.col("id").alias("lid"),
+                     F.when(F.col("id") % 10 == 0, "cold").otherwise("hot").alias("k"),
+                     F.timestamp_add("SECOND", (F.col("id") * 104729 % 5_300_000) - 50_000,
+                                     F.lit(BASE).cast("timestamp_ntz")).alias("t")))
+    joined = nearest_join(trips, readings, ("k", "t"), ("k", "t"), ["v"], matched_as="m",
+                          tolerance_seconds=600, bucket_seconds=3600)
+    got = sorted((r.lid, r.v) for r in joined.collect())
+    con = duckdb.connect()
+    con.register("l", trips.toPandas())
+    con.register("r", readings.toPandas())
+    rows = con.execute("""
+        SELECT l.lid, c.v FROM l LEFT JOIN (
+          SELECT l.lid, r.v, row_number() OVER (PARTITION BY l.lid
+                   ORDER BY abs(epoch(r.t) - epoch(l.t)), r.t) AS rn
+          FROM l JOIN r ON r.k = l.k AND r.t BETWEEN l.t - INTERVAL 600 SECOND AND l.t + INTERVAL 600 SECOND
+        ) c ON c.lid = l.lid AND c.rn = 1""").fetchall()
+    expected = sorted((a, None if b is None or b != b else int(b)) for a, b in rows)
+    assert got == expected
