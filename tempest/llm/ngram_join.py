@@ -10,7 +10,7 @@ linked pairs of a large family of near copies. The join works in these steps:
    This is tested on a sample of the token space, chosen by token hash and so
    the same for all sets, and drops most documents without missing a link.
 3. The remaining sets are partitioned into small groups of similar sets by
-   their min-hash. The token-group matrix holds each group's token union.
+   the min-hash of their shared tokens. The token-group matrix holds each group's token union.
 4. The tokens a set shares with a group's union bound its overlap with every
    member. Only groups whose bound reaches the threshold are opened, and there
    the exact similarity with each member decides.
@@ -52,22 +52,22 @@ def _largest_partner(size: int, percent: int) -> int:
 
 
 def _profiles(docs: DataFrame, width: int, percent: int, fold: bool) -> DataFrame:
-    """Each document's set size, set fingerprint, min-hash and number of tested tokens."""
+    """Each document's set size, set fingerprint and number of tested tokens."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            rows = np.zeros((5, batch.num_rows), np.int64)
+            rows = np.zeros((4, batch.num_rows), np.int64)
             for i, tokens in enumerate(shingle_sets(batch.column("text"), width, fold)):
                 if len(tokens):
                     limit = _limit(_largest_partner(len(tokens), percent))
                     rows[:, i] = (len(tokens), mix(tokens).sum().view(np.int64),
-                                  mix(~tokens).sum().view(np.int64), tokens[0].view(np.int64),
+                                  mix(~tokens).sum().view(np.int64),
                                   np.searchsorted(tokens, limit, "right"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), *map(pa.array, rows)],
-                ["doc_id", "n_shingles", "set_key", "set_check", "signature", "n_tested"])
+                ["doc_id", "n_shingles", "set_key", "set_check", "n_tested"])
 
     return docs.mapInArrow(profile, "doc_id long, n_shingles long, set_key long, "
-                                    "set_check long, signature long, n_tested long")
+                                    "set_check long, n_tested long")
 
 
 def _tokens(docs: DataFrame, width: int, percent: int, fold: bool, key: str | None) -> DataFrame:
@@ -105,7 +105,11 @@ def _missing(percent: int) -> F.Column:
 
 
 def _linkable(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Sets of which enough tested tokens occur in other sets."""
+    """Sets of which enough tested tokens occur in other sets, with their ``signature``.
+
+    The signature is a min-hash over the shared tokens alone: an edit that no
+    other text has can't set a near copy apart from its family.
+    """
     by_token = Window.partitionBy("token").orderBy("owner")
     whole = by_token.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shared = (
@@ -113,10 +117,10 @@ def _linkable(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("least", F.first("owner").over(whole))
         .withColumn("most", F.last("owner").over(whole))
         .filter("tested and least <> most and (previous is null or previous <> owner)")
-        .groupBy(F.col("owner").alias("set_key")).agg(F.count("*").alias("n_shared")))
-    return (sets.join(shared, "set_key", "left")
-            .filter(F.coalesce("n_shared", F.lit(0)) >= F.col("n_tested") - _missing(percent))
-            .drop("n_shared"))
+        .groupBy(F.col("owner").alias("set_key"))
+        .agg(F.count("*").alias("n_shared"), F.min("token").alias("signature")))
+    return (sets.join(shared, "set_key")
+            .filter(F.col("n_shared") >= F.col("n_tested") - _missing(percent)).drop("n_shared"))
 
 
 def _grouped(sets: DataFrame) -> DataFrame:
@@ -128,6 +132,27 @@ def _grouped(sets: DataFrame) -> DataFrame:
             .withColumn("home", F.xxhash64("signature", part)).drop("size"))
 
 
+def _qualifying(tokens: DataFrame, matrix: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a set and a group (``home``) whose token union covers enough of the set.
+
+    A group that qualifies has one of any tokens that are more than a partner
+    can lack, so only each set's tokens in the fewest groups look for groups.
+    All tested tokens then give the bound.
+    """
+    rarest = Window.partitionBy("doc_id").orderBy("n_homes", "token")
+    candidates = (
+        tokens.join(matrix.groupBy("token").agg(F.count("*").alias("n_homes")), "token")
+        .withColumn("place", F.row_number().over(rarest))
+        .join(sets.select("doc_id", "n_shingles"), "doc_id")
+        .filter(F.col("place") <= _missing(percent) + 1)
+        .join(matrix, "token").select("doc_id", "home").distinct())
+    return (candidates.join(tokens, "doc_id").join(matrix, ["token", "home"])
+            .groupBy("doc_id", "home").agg(F.count("*").alias("n_bound"))
+            .join(sets.select("doc_id", "n_shingles", "n_tested"), "doc_id")
+            .filter(F.col("n_bound") >= F.col("n_tested") - _missing(percent))
+            .select("doc_id", "home"))
+
+
 def _compare(width: int, percent: int, fold: bool):
     """Exact comparison of the sets that opened a group with its members.
 
@@ -203,8 +228,7 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 80,
     profiles = saved(_profiles(docs, width, percent, fold), "profiles")
     keys = ["set_key", "set_check", "n_shingles"]
     sets = (profiles.filter("n_shingles > 0 and doc_id is not null").groupBy(keys)
-            .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"),
-                 F.first("n_tested").alias("n_tested")))
+            .agg(F.min("doc_id").alias("doc_id"), F.first("n_tested").alias("n_tested")))
     linkable = _grouped(_linkable(_tokens(docs, width, percent, fold, None), sets, percent))
     texts = saved(docs.join(linkable.select("doc_id", "home", "n_shingles", "n_tested"), "doc_id"),
                   "linkable")
@@ -212,11 +236,7 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 80,
     tokens = _tokens(texts, width, percent, fold, "doc_id").withColumnRenamed("owner", "doc_id")
     homes = texts.select("doc_id", "home", "n_shingles", "n_tested")
     matrix = tokens.join(homes.select("doc_id", "home"), "doc_id").select("token", "home").distinct()
-    opened = (tokens.filter("tested").join(matrix, "token").groupBy("doc_id", "home")
-              .agg(F.count("*").alias("n_bound"))
-              .join(homes.select("doc_id", "n_shingles", "n_tested"), "doc_id")
-              .filter(F.col("n_bound") >= F.greatest(F.lit(1), F.col("n_tested") - _missing(percent)))
-              .select("doc_id", "home"))
+    opened = _qualifying(tokens.filter("tested"), matrix, homes, percent)
     opened = saved(opened, "opened")
     wanted = opened.groupBy("home").agg(F.count("*").alias("n")).filter("n > 1").select("home")
     visits = (opened.join(wanted, "home").withColumn("member", F.lit(False))
