@@ -142,3 +142,24 @@ def shingle_sets(column: pa.Array, width: int, fold: bool) -> Iterator[np.ndarra
             yield np.array([total], np.uint64)
         else:
             yield np.zeros(0, np.uint64)
+
+
+def window_sums(values: np.ndarray) -> np.ndarray:
+    """Prefix sums over hashes, for ``stretch_hashes`` of any run of them."""
+    powers, _ = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
+    return sums
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Least of each ``width`` consecutive values."""
+    count = len(values) - width + 1
+    if count <= 0:
+        return values[:0]
+    padded = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    padded[:len(values)] = values
+    blocks = padded.reshape(-1, width)
+    forward = np.minimum.accumulate(blocks, axis=1).ravel()
+    backward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(backward[:count], forward[width - 1:width - 1 + count])
