@@ -35,7 +35,9 @@ from tempest.sources.tables import read_table
 
 REPEAT_BYTES = 400
 NAMED_BYTES = 200
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
+#: Text around each representative, on average.
+BYTES_PER_NAME = 100
 
 
 SPAN = REPEAT_BYTES - NAMED_BYTES + 1
@@ -91,22 +93,22 @@ def _stretches(docs: DataFrame) -> DataFrame:
         for batch in pieces(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             rows: list[tuple] = []
-            table = zip(batch.column("doc_id").to_pylist(), batch.column("family").to_pylist(),
+            table = zip(batch.column("doc_id").to_pylist(), batch.column("shard").to_pylist(),
                         batch.column("shared").to_pylist(), offsets, _representatives(batch))
-            for doc_id, family, shared, offset, names in table:
+            for doc_id, shard, shared, offset, names in table:
                 starts = np.flatnonzero(np.isin(names, np.array(shared, np.int64))) if shared else []
                 if len(starts):
                     breaks = np.flatnonzero(np.diff(starts) > REPEAT_BYTES)
                     firsts = starts[np.append(0, breaks + 1)]
                     ends = starts[np.append(breaks, len(starts) - 1)] + REPEAT_BYTES
-                    rows += [(doc_id, family, int(a), data[offset + a:offset + b].tobytes())
+                    rows += [(doc_id, shard, int(a), data[offset + a:offset + b].tobytes())
                              for a, b in zip(firsts, ends)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], kind) for k, kind in
                  enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                ["doc_id", "family", "place", "bytes"])
+                ["doc_id", "shard", "place", "bytes"])
 
-    return docs.mapInArrow(cut, "doc_id long, family long, place long, bytes binary")
+    return docs.mapInArrow(cut, "doc_id long, shard long, place long, bytes binary")
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -188,9 +190,10 @@ def _sort_shard(buckets: int):
         heads = np.flatnonzero(np.append(True, (np.diff(inside) > 1) | (np.diff(stretch[inside]) > 0))) \
             if len(inside) else inside
         first, last = inside[heads], inside[np.append(heads[1:], len(inside)) - 1] if len(inside) else inside
-        rows = [{"doc_id": int(doc_ids[s]), "first": int(places[s] + a - offsets[s]),
-                 "last": int(places[s] + b - offsets[s])}
-                for s, a, b in zip(stretch[first], first, last)]
+        at = stretch[first]
+        rows = [{"bucket": int(table.column("shard")[0].as_py()), "ids": doc_ids[at].tobytes(),
+                 "places": (places[at] + first - offsets[at]).astype(np.int32).tobytes(),
+                 "lasts": (places[at] + last - offsets[at]).astype(np.int32).tobytes()}]
 
         one = order[~same]
         single = ~repeated[~same]
@@ -203,32 +206,42 @@ def _sort_shard(buckets: int):
         for k in range(buckets):
             part = sort[limits[k]:limits[k + 1]]
             if len(part):
-                rows.append({"bucket": k, "keys": keys[part].tobytes(), "ids": doc_ids[at[part]].tobytes(),
-                             "places": where[part].astype(np.int64).tobytes()})
+                own, index = np.unique(at[part], return_inverse=True)
+                rows.append({"bucket": k, "keys": keys[part].tobytes(), "ids": doc_ids[own].tobytes(),
+                             "index": index.astype(np.int32).tobytes(),
+                             "places": where[part].astype(np.int32).tobytes()})
         return pa.Table.from_pylist(rows, _SHARD_ROWS)
 
     return run
 
 
-_SHARD_ROWS = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("last", pa.int64()),
-                         ("bucket", pa.int64()), ("keys", pa.binary()), ("ids", pa.binary()),
-                         ("places", pa.binary())])
+_SHARD_ROWS = pa.schema([("bucket", pa.int64()), *((c, pa.binary()) for c in
+                                                      ("keys", "ids", "index", "places", "lasts"))])
 
 
 def _merge_shards(table: pa.Table) -> pa.Table:
-    """Places whose string another shard has, too: each sorted list is searched in the common one."""
-    lists = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
-    merged = np.sort(np.concatenate(lists))
+    """Runs of repeated starts: those found inside a shard pass through; a string left over
+    counts if another shard has it, too. Each sorted list is searched in the common one."""
+    rows = table.to_pylist()
+    ids, firsts, lasts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    lists = [np.frombuffer(r["keys"], np.uint64) for r in rows if r["keys"] is not None]
+    merged = np.sort(np.concatenate([np.zeros(0, np.uint64), *lists]))
     common = np.unique(merged[1:][merged[1:] == merged[:-1]])
-    found_ids, found_places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    if len(common):
-        for keys, ids, places in zip(lists, table.column("ids").to_pylist(), table.column("places").to_pylist()):
+    for row in rows:
+        own, places = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["places"], np.int32)
+        if row["keys"] is None:
+            ids.append(own)
+            firsts.append(places)
+            lasts.append(np.frombuffer(row["lasts"], np.int32))
+        elif len(common):
+            keys = np.frombuffer(row["keys"], np.uint64)
             at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
-            places = np.frombuffer(places, np.int64)
             hit = (common[at] == keys) & (places >= 0)
-            found_ids.append(np.frombuffer(ids, np.int64)[hit])
-            found_places.append(places[hit])
-    return pa.table({"doc_id": np.concatenate(found_ids), "first": np.concatenate(found_places)})
+            ids.append(own[np.frombuffer(row["index"], np.int32)[hit]])
+            firsts.append(places[hit])
+            lasts.append(places[hit])
+    return pa.table({"doc_id": np.concatenate(ids), "first": np.concatenate(firsts),
+                     "last": np.concatenate(lasts)})
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,30 +278,28 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     by_name = Window.partitionBy("name").orderBy("doc_id")
-    shared = (_names(docs)
-              .withColumn("other", F.lag("doc_id").over(by_name).isNotNull()
-                          | F.lead("doc_id").over(by_name).isNotNull())
-              .filter("twice or other").groupBy("doc_id")
-              .agg(F.collect_list("name").alias("shared"), F.min("name").alias("family")))
-    stretches = saved(_stretches(docs.join(shared, "doc_id", "left")), "stretches")
+    shared = saved(
+        _names(docs)
+        .withColumn("other", F.lag("doc_id").over(by_name).isNotNull()
+                    | F.lead("doc_id").over(by_name).isNotNull())
+        .filter("twice or other").groupBy("doc_id")
+        .agg(F.collect_list("name").alias("shared"), F.min("name").alias("family"),
+             (F.count("*") * BYTES_PER_NAME).alias("size")), "shared")
 
     # similar documents share a shard; families larger than a shard are split at random
-    families = stretches.groupBy("family").agg(F.sum(F.length("bytes")).alias("size"))
-    total = families.agg(F.sum("size")).first()[0] or 0
-    shards = total // SHARD_BYTES + 1
-    part = F.expr(f"pmod(xxhash64(doc_id), size div {SHARD_BYTES} + 1)")
-    sorted_shards = saved(
-        stretches.join(families, "family")
-        .withColumn("shard", F.pmod(F.xxhash64("family", part), F.lit(shards)))
-        .select("shard", "doc_id", "place", "bytes").groupBy("shard")
-        .applyInArrow(_sort_shard(shards), "doc_id long, first long, last long, bucket long, "
-                                           "keys binary, ids binary, places binary"), "shards")
-    across = (sorted_shards.filter("bucket is not null").select("bucket", "keys", "ids", "places")
-              .groupBy("bucket").applyInArrow(_merge_shards, "doc_id long, first long"))
-    repeats = (sorted_shards.filter("bucket is null").select("doc_id", "first", "last")
-               .union(across.select("doc_id", "first", F.col("first").alias("last")))
-               .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-               .select("doc_id", F.col("runs.first").alias("firsts"), F.col("runs.last").alias("lasts")))
+    families = shared.groupBy("family").agg(F.sum("size").alias("family_size"))
+    shards = (shared.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES + 1
+    part = F.expr(f"pmod(xxhash64(doc_id), family_size div {SHARD_BYTES} + 1)")
+    placed = (shared.join(families, "family")
+              .select("doc_id", "shared", F.pmod(F.xxhash64("family", part), F.lit(shards)).alias("shard")))
+
+    repeats = (
+        _stretches(docs.join(placed, "doc_id", "left"))
+        .groupBy("shard").applyInArrow(
+            _sort_shard(shards), "bucket long, keys binary, ids binary, index binary, places binary, lasts binary")
+        .groupBy("bucket").applyInArrow(_merge_shards, "doc_id long, first int, last int")
+        .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+        .select("doc_id", F.col("runs.first").alias("firsts"), F.col("runs.last").alias("lasts")))
     return docs.join(repeats, "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
