@@ -24,6 +24,8 @@ INT_MIN = -(2 ** 31)
 INT_MAX = 2 ** 31 - 1
 # Latest epoch second a TIMESTAMP can show: 9999-12-31 23:59:59 UTC.
 MAX_EPOCH_SECONDS = 253_402_300_799
+# Earliest one: 0001-01-01 00:00:00 UTC.
+MIN_EPOCH_SECONDS = -62_135_596_800
 
 # (output column, JSON path, kind) of the 17 reading fields, in table order.
 FIELDS = [
@@ -64,9 +66,16 @@ def json_path(path: str) -> str:
 
 
 def parse_payload(raw_json: str = "raw_json") -> Column:
-    """VARIANT of a body that is a JSON object, else NULL (bad JSON, HTML, arrays)."""
+    """VARIANT of a body that is one JSON object, else NULL (bad JSON, HTML, arrays).
+
+    The parser stops after the first value, so the body is read as the only
+    item of an array: text after the closing brace then breaks the array or
+    makes a second item.
+    """
     text = F.col(raw_json)
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    only = F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0]
+    return F.when(text.rlike(r"^\s*\{(?s:.*)\}\s*$"), only)
 
 
 def node(v: Column, path: str) -> Column:
@@ -100,10 +109,11 @@ def int_out_of_range(n: Column, t: Column, rounded: Column) -> Column:
     """A number (or numeric string) whose rounded value does not fit a 32-bit INT.
 
     ``rounded`` is the field's rounded decimal; only when that overflowed
-    too (beyond 10^32) is the value read again as a double.
+    too (beyond 10^32) is the value read again as a double. "NaN" and
+    "Infinity" are no numbers in JSON and so not out of range.
     """
     return (F.when(rounded.isNotNull(), ~rounded.between(INT_MIN, INT_MAX))
-            .when(t.isin("i", "n", "s"), F.abs(_numeric(n, t, "double")) >= 2.0 ** 31)
+            .when(t.isin("i", "n", "s"), F.abs(_numeric(n, t, "double")).between(2.0 ** 31, 1.7e308))
             .otherwise(F.lit(False)))
 
 
@@ -118,7 +128,7 @@ def field_value(n: Column, t: Column, kind: str, rounded: Column | None = None)
         return F.when(r.between(INT_MIN, INT_MAX), r.cast("int"))
     if kind == "time":
         seconds = _numeric(n, t, "decimal(38,6)")
-        in_range = seconds <= MAX_EPOCH_SECONDS
+        in_range = seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
         micros = F.when(in_range, (seconds * 1_000_000).cast("long"))
         return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
     if kind == "zero_if_absent":
@@ -203,7 +213,8 @@ def reject_reason(v: Column, nodes: Column, types: Column) -> Column:
     idx = {name: i for i, (name, _, _) in enumerate(FIELDS)}
     n = lambda name: node_at(nodes, idx[name])
     t = lambda name: types[idx[name]]
-    dt_value = F.try_variant_get(n("observed_at"), "$", "long")
+    dt_value = F.when(t("observed_at").isin("i", "n"), F.try_variant_get(n("observed_at"), "$", "double"))
+    beyond = F.coalesce(~dt_value.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.lit(False))
     name_text = F.col("city")
     bad_type = F.lit(False)
     for i, (col, _, _) in enumerate(FIELDS):
@@ -213,8 +224,8 @@ def reject_reason(v: Column, nodes: Column, types: Column) -> Column:
     for i in INT_INDEXES:
         out_of_range = out_of_range | int_out_of_range(node_at(nodes, i), types[i], F.col(f"_r{i}"))
     return (F.when(v.isNull(), F.lit("bad_json"))
+            .when(beyond, F.lit("bad_time"))
             .when(n("observed_at").isNull() | (t("observed_at") != "i"), F.lit("missing_time"))
-            .when(dt_value > MAX_EPOCH_SECONDS, F.lit("bad_time"))
             .when(n("city").isNull() | (t("city") == "z")
                   | (F.coalesce(F.trim(name_text), F.lit("x")) == ""), F.lit("missing_city"))
             .when(F.length(F.rtrim(name_text)) > 50, F.lit("city_too_long"))

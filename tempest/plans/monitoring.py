@@ -19,6 +19,7 @@ from tempest.functions.payload import (FIELDS, node_at, nodes_column, parse_payl
 from tempest.functions.time import as_date, ntz_literal, seconds_between
 from tempest.operators.aggregate import mean
 from tempest.operators.temporal import last_value
+from tempest.plans.ingest import keep_rows
 from tempest.sources.tables import read_table
 
 _TRIM = r"^\s+|\s+$"
@@ -344,8 +345,8 @@ def fetch_error_summary(raw: DataFrame) -> DataFrame:
     status = http_status(F.col("_v"))
     kind = (F.when(F.col("_v").isNull(), F.lit("not_json"))
             .when(status.isNotNull() & (status != "200"), status))
-    return (parsed.select("requested_name", "date", kind.alias("error_kind"))
-            .where(F.col("error_kind").isNotNull())
+    return (keep_rows(parsed.select("requested_name", "date", kind.alias("error_kind")),
+                      F.col("error_kind").isNotNull())
             .groupBy("requested_name", "date", "error_kind")
             .agg(F.count(F.lit(1)).alias("error_rows"))
             .orderBy("requested_name", "date", "error_kind"))

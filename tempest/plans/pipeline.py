@@ -12,16 +12,21 @@ duplicating any reading.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import time
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempest.plans import ingest
 from tempest.schemas import READING_COLUMNS, WEATHER_RAW, WEATHER_READINGS
-from tempest.session import checkpoint_dir
+from tempest.session import checkpoint_dir, scratch_path
 from tempest.sources.tables import path_exists, read_table, table_path
 
+T = TypeVar("T")
+
 
 def _append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
@@ -48,40 +53,51 @@ def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime) -> di
         # statistics let city and time filters skip row groups.
         if "month" in stored.columns:
             (rows.withColumn("month", F.trunc(F.to_date("observed_at"), "month"))
-             .repartition("month").sortWithinPartitions("city", "observed_at")
+             .hint("rebalance", "month").sortWithinPartitions("city", "observed_at")
              .write.mode("append").partitionBy("month").parquet(readings_path))
         else:
             _append(rows.sortWithinPartitions("city", "observed_at"), readings_path)
         rejects = (ingest.keep_rows(parsed, F.col("reject_reason").isNotNull())
                    .select("doc_id", "updated_at", "raw_json", "reject_reason")
                    .withColumn("load_time", F.lit(load_time).cast("timestamp_ntz")))
-        # The rejects table is a log: each load appends its own rejects.
-        rejects.write.mode("append").parquet(table_path(folder, "rejects"))
+        # The rejects table is a log: each load appends the rejects it is the first to see.
+        path = table_path(folder, "rejects")
+        if path_exists(spark, path):
+            rejects = rejects.join(spark.read.parquet(path).select("doc_id", "updated_at"),
+                                   ["doc_id", "updated_at"], "left_anti").checkpoint()
+        rejects.write.mode("append").parquet(path)
     finally:
         parsed.unpersist()
     return report
 
 
-def scheduled_run(spark: SparkSession, folder: str, landed: DataFrame, run_time: _dt.datetime,
-                  retries: int = 1, retry_delay_seconds: float = 300.0) -> dict:
-    """Append this round's fetched rows to the raw table, then load; retried once."""
-    _append(landed, table_path(folder, "weather_raw"))
-    attempt = 0
-    while True:
+def _retried(step: Callable[[], T], retries: int, delay_seconds: float) -> T:
+    """The step's result; a failing step is repeated after a pause."""
+    for _ in range(retries):
         try:
-            return load_folder(spark, folder, run_time)
+            return step()
         except Exception:
-            attempt += 1
-            if attempt > retries:
-                raise
-            time.sleep(retry_delay_seconds)
+            time.sleep(delay_seconds)
+    return step()
+
+
+def scheduled_run(spark: SparkSession, folder: str, landed: DataFrame, run_time: _dt.datetime,
+                  retries: int = 1, retry_delay_seconds: float = 300.0) -> dict:
+    """Append this round's fetched rows to the raw table, then load; both are retried once.
+
+    Fetched rows are written to a checkpoint first, so a retried append or load
+    never calls the service again.
+    """
+    checkpoint_dir(spark)
+    fetched = _retried(lambda: landed.checkpoint(eager=True), retries, retry_delay_seconds)
+    _append(fetched, table_path(folder, "weather_raw"))
+    return _retried(lambda: load_folder(spark, folder, run_time), retries, retry_delay_seconds)
 
 
 def scheduled_weather_run_from_tables(spark: SparkSession, folder: str,
                                       run_time: _dt.datetime = _dt.datetime(2025, 12, 1)) -> DataFrame:
     """One scheduled round over a copy of the folder's tables: replay the fetch
     of every active city, stage and load; returns the run's row accounting."""
-    from tempest.session import scratch_path
     from tempest.sources.fetch import replay_fetch
 
     work = scratch_path(spark, "scheduled-run")
@@ -127,7 +143,7 @@ def stage_into(spark: SparkSession, staged_path: str, landed: DataFrame) -> dict
              .checkpoint(eager=True))
     counts = newer.agg(F.count_if(F.col("_u0").isNull()).alias("inserted"),
                        F.count_if(F.col("_u0").isNotNull()).alias("modified")).first().asDict()
-    (newer.select("doc_id", "raw_json", "updated_at", "obs_day").repartition("obs_day")
+    (newer.select("doc_id", "raw_json", "updated_at", "obs_day").hint("rebalance", "obs_day")
      .write.mode("append").partitionBy("obs_day").parquet(staged_path))
     return {k: int(v) for k, v in counts.items()}
 
@@ -143,25 +159,25 @@ def archive_old_rows(spark: SparkSession, table: str, archive: str, live_out: st
                      time_col: str, as_of, retention_days: int) -> int:
     """Move rows older than the retention cut-off out of ``table``.
 
-    Old rows are appended to ``archive`` under a ``cutoff=`` partition; the
-    remaining rows are written to ``live_out``, a new folder that replaces
-    ``table`` for readers. Nothing is deleted. A run whose cut-off partition
-    already exists in the archive does not append it again, and a run on the
-    new live table finds nothing to move. Returns the number of rows moved.
+    Old rows are appended to ``archive`` in a part named after the table they
+    came from; the remaining rows are written to ``live_out``, a new folder
+    that replaces ``table`` for readers. Nothing is deleted. A rerun on the
+    same table adds only the rows that its part lacks, be it because the first
+    run broke off or because rows arrived since; a repeated row counts as
+    often as it occurs. Returns the number of rows over the age limit.
     """
-    from tempest.functions.time import as_date
-    import datetime as dt_
-
     checkpoint_dir(spark)
-    rows = spark.read.parquet(table)
-    old, kept = ingest.split_by_age(rows, time_col, as_of, retention_days)
-    cutoff = as_date(as_of) - dt_.timedelta(days=retention_days)
+    old, kept = ingest.split_by_age(spark.read.parquet(table), time_col, as_of, retention_days)
     old = old.checkpoint(eager=True)
-    moved = old.count()
-    if moved and not path_exists(spark, f"{archive.rstrip('/')}/cutoff={cutoff.isoformat()}"):
-        old.withColumn("cutoff", F.lit(cutoff)).write.mode("append").partitionBy("cutoff").parquet(archive)
+    part = f"{archive.rstrip('/')}/moved_from={hashlib.sha256(table.rstrip('/').encode()).hexdigest()[:16]}"
+    missing = old
+    if path_exists(spark, part):
+        missing = old.exceptAll(spark.read.schema(old.schema).parquet(part)).checkpoint(eager=True)
+    if not missing.isEmpty():
+        missing.write.mode("append").parquet(part)
     kept.write.mode("errorifexists").parquet(live_out)
-    return moved
+    return old.count()
+
 
 def rebuild_history(spark: SparkSession, raw_path: str, out_path: str,
                     run_minutes: int = ingest.RUN_MINUTES) -> int:
@@ -171,6 +187,66 @@ def rebuild_history(spark: SparkSession, raw_path: str, out_path: str,
     raw = spark.read.schema(WEATHER_RAW).parquet(raw_path)
     rebuilt = ingest.batchwise_history_rebuild(raw, run_minutes).checkpoint(eager=True)
     (rebuilt.withColumn("month", F.trunc(F.to_date("observed_at"), "month"))
-     .repartition("month").sortWithinPartitions("city", "observed_at")
+     .hint("rebalance", "month").sortWithinPartitions("city", "observed_at")
      .write.mode("errorifexists").partitionBy("month").parquet(out_path))
     return rebuilt.count()
+
+
+def _work_folder(spark: SparkSession, folder: str, *names: str) -> str:
+    """A folder of this run's own, with copies of the named tables."""
+    work = scratch_path(spark, "tables")
+    for name in names:
+        read_table(spark, folder, name).write.parquet(table_path(work, name))
+    return work
+
+
+def staged_table_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the landed payloads into a new staged table; return its documents."""
+    staged = table_path(scratch_path(spark, "staged"), "staged")
+    stage_into(spark, staged, read_table(spark, folder, "weather_raw"))
+    return staged_view(spark, staged).select("doc_id", "raw_json", "updated_at")
+
+
+def rejects_table_from_tables(spark: SparkSession, folder: str,
+                              load_time: _dt.datetime = ingest.DEFAULT_LOAD_TIME) -> DataFrame:
+    """Load the landed payloads into a copy of the tables; return the rejects table."""
+    work = _work_folder(spark, folder, "weather_raw", "weather_readings")
+    load_folder(spark, work, load_time)
+    return spark.read.parquet(table_path(work, "rejects")).select(
+        "doc_id", "updated_at", "raw_json", "reject_reason")
+
+
+def loaded_readings_from_tables(spark: SparkSession, folder: str,
+                                load_time: _dt.datetime = ingest.DEFAULT_LOAD_TIME) -> DataFrame:
+    """Load the landed payloads into a copy of the tables; return the readings table."""
+    work = _work_folder(spark, folder, "weather_raw", "weather_readings")
+    load_folder(spark, work, load_time)
+    return read_table(spark, work, "weather_readings").select(*READING_COLUMNS)
+
+
+def rebuilt_history_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the readings table rebuilt from all landed payloads; return it."""
+    out = table_path(scratch_path(spark, "rebuilt"), "weather_readings")
+    rebuild_history(spark, table_path(folder, "weather_raw"), out)
+    return spark.read.parquet(out).drop("month")
+
+
+def _archived(spark: SparkSession, folder: str, name: str, time_col: str, as_of, days: int) -> DataFrame:
+    work = scratch_path(spark, "archive")
+    archive_old_rows(spark, table_path(folder, name), f"{work}/archive", f"{work}/live", time_col, as_of, days)
+    schema = read_table(spark, folder, name).schema
+    if not path_exists(spark, f"{work}/archive"):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{work}/archive").select(*schema.names)
+
+
+def archived_readings_from_tables(spark: SparkSession, folder: str, as_of=ingest.DEFAULT_AS_OF,
+                                  retention_days: int = 90) -> DataFrame:
+    """Move old readings to an archive beside a new live table; return the archive."""
+    return _archived(spark, folder, "weather_readings", "observed_at", as_of, retention_days)
+
+
+def archived_payloads_from_tables(spark: SparkSession, folder: str, as_of=ingest.DEFAULT_AS_OF,
+                                  retention_days: int = 90) -> DataFrame:
+    """Move old landed payloads to an archive beside a new live table; return the archive."""
+    return _archived(spark, folder, "weather_raw", "updated_at", as_of, retention_days)

@@ -7,19 +7,22 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "tempest",
-                  shuffle_partitions: int = 8) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "tempest",
+                  shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session configured the way the library expects.
 
-    On a cluster, pass the cluster master and leave the partition count to
-    AQE; locally, a handful of shuffle partitions avoids hundreds of empty
-    tasks. The session time zone is pinned to UTC because every timestamp
-    in the tables is a UTC wall time.
+    Without ``master`` and ``shuffle_partitions``, the session keeps what
+    ``spark-submit`` or the cluster's defaults say. A local run does well with
+    a handful of shuffle partitions. The session time zone is pinned to UTC
+    because every timestamp in the tables is a UTC wall time.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -45,6 +46,8 @@ class HttpTransport:
         try:
             with urllib.request.urlopen(f"{self.base_url}?{query}", timeout=self.timeout_seconds) as resp:
                 return resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as answer:  # the service's own words for 401, 404 or 429
+            return answer.read().decode("utf-8", errors="replace")
         except Exception as exc:  # land the failure as a body, without the key
             message = str(exc).replace(self.api_key, "***")
             return '{"cod": "error", "message": %s}' % _json_string(message)
@@ -100,9 +103,14 @@ def recorded_responses(raw: DataFrame) -> DataFrame:
 
 
 def replay_fetch(cities: DataFrame, raw: DataFrame, fetched_at: _dt.datetime) -> DataFrame:
-    """Fetch every active city from recorded responses instead of the network."""
+    """Fetch every active city from recorded responses instead of the network.
+
+    A city that was never answered gets the service's answer for unknown names.
+    """
     active = cities.where(F.col("active")).select(F.col("name").alias("requested_name"))
-    return land_responses(active.join(recorded_responses(raw), "requested_name"), fetched_at)
+    answers = active.join(recorded_responses(raw), "requested_name", "left").withColumn(
+        "body", F.coalesce("body", F.lit('{"cod": "404", "message": "city not found"}')))
+    return land_responses(answers, fetched_at)
 
 
 def fetch_weather_observations_from_tables(spark, folder, fetched_at=_dt.datetime(2025, 12, 1)):

@@ -11,6 +11,7 @@ from tempest.schemas import DELAYS, TRIPS, WEATHER_READINGS
 
 AS_OF = dt.date(2025, 12, 1)
 T = dt.datetime(2025, 11, 28, 12, 0)
+from tempest.plans import ingest
 
 
 def readings(spark, rows):
@@ -120,3 +121,24 @@ def test_delayed_trip_once_per_delay_with_measured_minutes(spark):
     assert sorted(row.delay_reason for row in got) == ["traffic", "weather"]
     assert {row.delay_minutes for row in got} == {1.5}
     assert {row.extreme_weather_present for row in got} == {True}
+
+
+def test_broken_payloads_get_one_reason_each(spark):
+    # Made-up bodies, damaged on purpose.
+    good = '{"name": "Lagos", "dt": 1761998400, "main": {"pressure": 1000}}'
+    bodies = {
+        "good": (good, None),
+        "spaces": ("  " + good + "\n", None),
+        "tail": (good + " xyz", "bad_json"),
+        "two": (good + good, "bad_json"),
+        "list": (good + ", " + good, "bad_json"),
+        "early": ('{"name": "Lagos", "dt": -99999999999999}', "bad_time"),
+        "huge": ('{"name": "Lagos", "dt": 99999999999999999999999}', "bad_time"),
+        "fraction": ('{"name": "Lagos", "dt": 1.5}', "missing_time"),
+        "nan": (good.replace("1000", '"NaN"'), "bad_type"),
+        "infinite": (good.replace("1000", '"Infinity"'), "bad_type"),
+        "large": (good.replace("1000", "99999999999"), "out_of_range"),
+    }
+    raw = spark.createDataFrame([(k, v[0]) for k, v in bodies.items()], "doc_id string, raw_json string")
+    got = {r.doc_id: r.reject_reason for r in ingest.with_parsed(raw).select("doc_id", "reject_reason").collect()}
+    assert got == {k: v[1] for k, v in bodies.items()}

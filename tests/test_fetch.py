@@ -1,8 +1,11 @@
 import datetime as dt
+import io
 import json
+import urllib.error
+import urllib.request
 
 from tempest.schemas import CITIES
-from tempest.sources.fetch import fetch_observations
+from tempest.sources.fetch import HttpTransport, fetch_observations
 
 NOW = dt.datetime(2025, 12, 1, 0, 15)
 
@@ -23,3 +26,13 @@ def test_fetch_lands_one_row_per_active_city(spark):
     assert got == [("Lagos_1764547200", NOW), ("Nowhere_", NOW)]
     body = {r.doc_id: r.raw_json for r in rows}["Lagos_1764547200"]
     assert json.loads(body)["main"]["temp"] == 20.5
+
+
+def test_error_answers_are_landed_as_sent(monkeypatch):
+    body = '{"cod": "404", "message": "city not found"}'  # made up for the test
+
+    def refuse(url, timeout):
+        raise urllib.error.HTTPError(url, 404, "Not Found", {}, io.BytesIO(body.encode()))
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    assert HttpTransport("http://weather.invalid", "made-up-key")("Nowhere") == body

@@ -53,6 +53,20 @@ def test_archive_moves_old_rows_once(spark, sf_tiny):
     assert spark.read.parquet(archive).count() == moved
 
 
+def test_archive_keeps_rows_that_arrive_after_a_move(spark, sf_tiny):
+    table, archive, live = _tmp(spark, "live"), _tmp(spark, "archive"), _tmp(spark, "live-1")
+    source = read_table(spark, sf_tiny, "weather_readings")
+    source.write.parquet(table)
+    pipeline.archive_old_rows(spark, table, archive, live, "observed_at", "2025-12-01", 90)
+    late = source.orderBy("observed_at").limit(1).withColumn("id", F.lit(10 ** 9).cast("long"))
+    late.union(late).write.mode("append").parquet(live)
+    again = _tmp(spark, "live-2")
+    assert pipeline.archive_old_rows(spark, live, archive, again, "observed_at", "2025-12-01", 90) == 2
+    both = spark.read.parquet(archive).select(*source.columns).union(spark.read.parquet(again))
+    assert both.exceptAll(source.union(late).union(late)).isEmpty()
+    assert both.count() == source.count() + 2
+
+
 def test_scheduled_run_twice_adds_nothing_the_second_time(spark, sf_tiny):
     folder = _tmp(spark, "run")
     for name in ("weather_raw", "weather_readings"):
@@ -75,3 +89,11 @@ def test_rebuild_history_writes_one_row_per_key(spark, sf_tiny):
     table = spark.read.parquet(out)
     assert table.count() == n
     assert table.select("city", "observed_at").distinct().count() == n
+
+
+def test_rejects_are_written_once(spark, sf_tiny):
+    folder = _tmp(spark, "rejects")
+    read_table(spark, sf_tiny, "weather_raw").write.parquet(f"{folder}/weather_raw.parquet")
+    first = pipeline.load_folder(spark, folder, dt.datetime(2025, 12, 1))
+    pipeline.load_folder(spark, folder, dt.datetime(2025, 12, 2))
+    assert spark.read.parquet(f"{folder}/rejects.parquet").count() == first["rejected"] > 0
