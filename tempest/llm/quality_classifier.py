@@ -171,7 +171,8 @@ def _fit(sample: DataFrame, posterior: np.ndarray) -> np.ndarray:
                 weights -= 0.5 * slope / np.sqrt(speed)
         yield pa.RecordBatch.from_arrays([pa.array([weights.tolist()])], ["weights"])
 
-    return np.array(sample.repartition(1).mapInArrow(fit, "weights array<double>").first()[0])
+    row = sample.repartition(1).mapInArrow(fit, "weights array<double>").first()
+    return np.array(row[0]) if row else np.zeros(BUCKETS + 1)
 
 
 def quality_scores(docs: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -128,7 +128,7 @@ def fit_toxicity(labelled: DataFrame) -> dict:
             ["terms", "bias", "weights", "factors"])
 
     row = labelled.repartition(1).mapInArrow(
-        fit, "terms array<double>, bias array<double>, weights array<double>, factors array<double>").first()
+        fit, "terms array<double>, bias array<double>, weights array<double>, factors array<double>").first() or ([], [0.0], [], [])
     return {"terms": np.array(row[0], np.int64), "bias": np.array(row[1]), "weights": np.array(row[2]),
             "factors": np.array(row[3]).reshape(-1, FACTORS)}
 
