@@ -35,9 +35,11 @@ from tempest.sources.tables import read_table
 
 REPEAT_BYTES = 400
 NAMED_BYTES = 200
-SHARD_BYTES = 2_000_000
-#: Text around each representative, on average.
-BYTES_PER_NAME = 100
+SHARD_BYTES = 1_500_000
+#: Text that a shared representative brings along, at most on average.
+BYTES_PER_NAME = 250
+#: Shards whose remaining strings are merged in one group.
+MERGED_SHARDS = 4
 
 
 SPAN = REPEAT_BYTES - NAMED_BYTES + 1
@@ -191,7 +193,7 @@ def _sort_shard(buckets: int):
             if len(inside) else inside
         first, last = inside[heads], inside[np.append(heads[1:], len(inside)) - 1] if len(inside) else inside
         at = stretch[first]
-        rows = [{"bucket": int(table.column("shard")[0].as_py()), "ids": doc_ids[at].tobytes(),
+        rows = [{"bucket": int(table.column("shard")[0].as_py()) % buckets, "ids": doc_ids[at].tobytes(),
                  "places": (places[at] + first - offsets[at]).astype(np.int32).tobytes(),
                  "lasts": (places[at] + last - offsets[at]).astype(np.int32).tobytes()}]
 
@@ -296,7 +298,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     repeats = (
         _stretches(docs.join(placed, "doc_id", "left"))
         .groupBy("shard").applyInArrow(
-            _sort_shard(shards), "bucket long, keys binary, ids binary, index binary, places binary, lasts binary")
+            _sort_shard(shards // MERGED_SHARDS + 1), "bucket long, keys binary, ids binary, index binary, places binary, lasts binary")
         .groupBy("bucket").applyInArrow(_merge_shards, "doc_id long, first int, last int")
         .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
         .select("doc_id", F.col("runs.first").alias("firsts"), F.col("runs.last").alias("lasts")))
