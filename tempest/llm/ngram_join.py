@@ -8,7 +8,8 @@ linked pairs of a large family of near copies. The join works in these steps:
 2. A set can only link if nearly all of its tokens occur in other sets, too:
    the rest of the corpus is one group, and its token union bounds the overlap.
    This is tested on a sample of the token space, chosen by token hash and so
-   the same for all sets, and drops most documents without missing a link.
+   the same for all sets, and drops most documents without missing a link;
+   those that pass are tested on all their tokens.
 3. The remaining sets are partitioned into small groups of similar sets by
    the min-hash of their shared tokens. The token-group matrix holds each group's token union.
 4. The tokens a set shares with a group's union bound its overlap with every
@@ -33,14 +34,16 @@ from tempest.llm.textkernel import mix, pieces, shingle_sets
 from tempest.sources.tables import read_table
 
 GROUP_SIZE = 256
-#: Sets of fewer tokens are tested on all tokens, others on a share of the token space.
+#: Sets of fewer tokens are tested on all tokens, others on a share of the token space:
+#: first all sets against the corpus, then the few that remain against groups.
 SMALL_SET = 128
-TOKEN_SHARE = 0.25
+CORPUS_SHARE = 0.25
+GROUP_SHARE = 0.5
 
 
-def _limit(size: int) -> np.uint64:
+def _limit(size: int, share: float) -> np.uint64:
     """Hashes up to this limit are in the tested part of the token space."""
-    return np.uint64(2**64 - 1 if size < SMALL_SET else int(2**64 * TOKEN_SHARE))
+    return np.uint64(2**64 - 1 if size < SMALL_SET or share == 1 else int(2**64 * share))
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -58,7 +61,7 @@ def _profiles(docs: DataFrame, width: int, percent: int, fold: bool) -> DataFram
             rows = np.zeros((4, batch.num_rows), np.int64)
             for i, tokens in enumerate(shingle_sets(batch.column("text"), width, fold)):
                 if len(tokens):
-                    limit = _limit(_largest_partner(len(tokens), percent))
+                    limit = _limit(_largest_partner(len(tokens), percent), CORPUS_SHARE)
                     rows[:, i] = (len(tokens), mix(tokens).sum().view(np.int64),
                                   mix(~tokens).sum().view(np.int64),
                                   np.searchsorted(tokens, limit, "right"))
@@ -70,7 +73,8 @@ def _profiles(docs: DataFrame, width: int, percent: int, fold: bool) -> DataFram
                                     "set_check long, n_tested long")
 
 
-def _tokens(docs: DataFrame, width: int, percent: int, fold: bool, key: str | None) -> DataFrame:
+def _tokens(docs: DataFrame, width: int, percent: int, fold: bool, share: float,
+            key: str | None = None) -> DataFrame:
     """Tokens in the tested part of the token space, with the set's fingerprint or the
     column ``key``; ``tested`` marks those that count towards the set's own bound.
 
@@ -88,10 +92,10 @@ def _tokens(docs: DataFrame, width: int, percent: int, fold: bool, key: str | No
                 if own in met:
                     continue
                 met.add(own)
-                part = tokens[:np.searchsorted(tokens, _limit(len(tokens)), "right")]
+                part = tokens[:np.searchsorted(tokens, _limit(len(tokens), share), "right")]
                 found[0].append(part)
                 found[1].append(np.full(len(part), own, np.int64))
-                found[2].append(part <= _limit(_largest_partner(len(tokens), percent)))
+                found[2].append(part <= _limit(_largest_partner(len(tokens), percent), share))
             tokens, own, tested = map(np.concatenate, found)
             yield pa.RecordBatch.from_arrays([_signed(tokens), pa.array(own), pa.array(tested)],
                                              ["token", "owner", "tested"])
@@ -229,12 +233,19 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 80,
     keys = ["set_key", "set_check", "n_shingles"]
     sets = (profiles.filter("n_shingles > 0 and doc_id is not null").groupBy(keys)
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_tested").alias("n_tested")))
-    linkable = _grouped(_linkable(_tokens(docs, width, percent, fold, None), sets, percent))
-    texts = saved(docs.join(linkable.select("doc_id", "home", "n_shingles", "n_tested"), "doc_id"),
-                  "linkable")
-
-    tokens = _tokens(texts, width, percent, fold, "doc_id").withColumnRenamed("owner", "doc_id")
-    homes = texts.select("doc_id", "home", "n_shingles", "n_tested")
+    linkable = _linkable(_tokens(docs, width, percent, fold, CORPUS_SHARE), sets, percent)
+    texts = saved(docs.join(linkable.select("doc_id", "n_shingles"), "doc_id"), "linkable")
+
+    # the same test on all tokens, among what is left
+    left = texts.select("doc_id", "n_shingles", F.col("doc_id").alias("set_key"),
+                        F.col("n_shingles").alias("n_tested"))
+    grouped = _grouped(_linkable(_tokens(texts, width, percent, fold, 1, "doc_id"), left, percent))
+    texts = saved(texts.join(grouped.select("doc_id", "home"), "doc_id"), "grouped")
+
+    tokens = saved(_tokens(texts, width, percent, fold, GROUP_SHARE, "doc_id")
+                   .withColumnRenamed("owner", "doc_id"), "tokens")
+    homes = texts.select("doc_id", "home", "n_shingles").join(
+        tokens.filter("tested").groupBy("doc_id").agg(F.count("*").alias("n_tested")), "doc_id")
     matrix = tokens.join(homes.select("doc_id", "home"), "doc_id").select("token", "home").distinct()
     opened = _qualifying(tokens.filter("tested"), matrix, homes, percent)
     opened = saved(opened, "opened")
