@@ -32,6 +32,21 @@ def _append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def _append_readings(rows: DataFrame, stored: DataFrame, path: str) -> None:
+    """Append new rows to the readings table at ``path`` that they were computed from.
+
+    They are materialised first. Files are sorted by city and time, so Parquet
+    min/max statistics let city and time filters skip row groups.
+    """
+    rows = rows.select(*READING_COLUMNS).checkpoint(eager=True)
+    if "month" in stored.columns:
+        (rows.withColumn("month", F.trunc(F.to_date("observed_at"), "month"))
+         .hint("rebalance", "month").sortWithinPartitions("city", "observed_at")
+         .write.mode("append").partitionBy("month").parquet(path))
+    else:
+        _append(rows.sortWithinPartitions("city", "observed_at"), path)
+
+
 def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime) -> dict:
     """Load the folder's raw table into its readings table; returns the counts."""
     checkpoint_dir(spark)
@@ -46,17 +61,8 @@ def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime) -> di
     try:
         report = ingest.report_from_parsed(stored, parsed).first().asDict()
         fresh = ingest.new_readings(stored, ingest.accepted_rows(parsed), load_time)
-        rows = ingest.with_new_ids(stored, fresh).select(*READING_COLUMNS)
-        # Materialise the rows before appending to the table they were computed from.
-        rows = rows.checkpoint(eager=True)
-        # Sorted by city and time inside each file, so Parquet min/max
-        # statistics let city and time filters skip row groups.
-        if "month" in stored.columns:
-            (rows.withColumn("month", F.trunc(F.to_date("observed_at"), "month"))
-             .hint("rebalance", "month").sortWithinPartitions("city", "observed_at")
-             .write.mode("append").partitionBy("month").parquet(readings_path))
-        else:
-            _append(rows.sortWithinPartitions("city", "observed_at"), readings_path)
+        rows = ingest.with_new_ids(stored, fresh)
+        _append_readings(rows, stored, readings_path)
         rejects = (ingest.keep_rows(parsed, F.col("reject_reason").isNotNull())
                    .select("doc_id", "updated_at", "raw_json", "reject_reason")
                    .withColumn("load_time", F.lit(load_time).cast("timestamp_ntz")))
@@ -71,6 +77,33 @@ def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime) -> di
     return report
 
 
+def backfill_from_rejects(spark: SparkSession, folder: str, rejects_out: str,
+                          load_time: _dt.datetime) -> dict:
+    """Load what earlier loads refused and the present parser accepts.
+
+    The last version of each document in ``load_rejects`` is judged anew. New
+    keys are appended to the readings table, stored readings stay as they are.
+    Documents still refused are written with their present reason to
+    ``rejects_out``, a new table that replaces ``load_rejects`` for readers.
+    Readings are appended first, so a rerun after a failure loses no document.
+    Returns the number of documents scanned, inserted, already present,
+    superseded by another document of their key, and still rejected.
+    """
+    checkpoint_dir(spark)
+    stored = read_table(spark, folder, "weather_readings")
+    staged = ingest.stage_raw_latest(read_table(spark, folder, "load_rejects"))
+    parsed = ingest.with_parsed(staged).checkpoint(eager=True)
+    report = ingest.report_from_parsed(stored, parsed).first().asDict()
+    report["still_rejected"] = report.pop("rejected")
+    fresh = ingest.new_readings(stored, ingest.accepted_rows(parsed), load_time)
+    _append_readings(ingest.with_new_ids(stored, fresh), stored, table_path(folder, "weather_readings"))
+    (parsed.where("reject_reason IS NOT NULL")
+     .select("doc_id", "raw_json", "updated_at", "reject_reason",
+             F.lit(load_time).cast("timestamp_ntz").alias("rejected_at"))
+     .write.mode("errorifexists").parquet(rejects_out))
+    return report
+
+
 def _retried(step: Callable[[], T], retries: int, delay_seconds: float) -> T:
     """The step's result; a failing step is repeated after a pause."""
     for _ in range(retries):
@@ -224,6 +257,14 @@ def loaded_readings_from_tables(spark: SparkSession, folder: str,
     return read_table(spark, work, "weather_readings").select(*READING_COLUMNS)
 
 
+def backfilled_readings_from_tables(spark: SparkSession, folder: str,
+                                    load_time: _dt.datetime = ingest.DEFAULT_LOAD_TIME) -> DataFrame:
+    """Reload earlier rejects into a copy of the tables; return the readings table."""
+    work = _work_folder(spark, folder, "load_rejects", "weather_readings")
+    backfill_from_rejects(spark, work, table_path(work, "still_rejected"), load_time)
+    return read_table(spark, work, "weather_readings").select(*READING_COLUMNS)
+
+
 def rebuilt_history_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the readings table rebuilt from all landed payloads; return it."""
     out = table_path(scratch_path(spark, "rebuilt"), "weather_readings")

@@ -25,6 +25,11 @@ WEATHER_RAW = T.StructType([
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
 
+LOAD_REJECTS = T.StructType(WEATHER_RAW.fields + [
+    T.StructField("reject_reason", T.StringType()),
+    T.StructField("rejected_at", T.TimestampNTZType()),
+])
+
 # The 17 reading fields a payload is flattened into, in table order.
 READING_FIELDS = T.StructType([
     T.StructField("city", T.StringType()),
@@ -75,6 +80,7 @@ DELAYS = T.StructType([
 TABLES = {
     "cities": CITIES,
     "weather_raw": WEATHER_RAW,
+    "load_rejects": LOAD_REJECTS,
     "weather_readings": WEATHER_READINGS,
     "trips": TRIPS,
     "delays": DELAYS,

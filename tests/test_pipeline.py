@@ -4,8 +4,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from tempest.plans import pipeline
-from tempest.schemas import WEATHER_RAW
+from tempest.plans import ingest, pipeline
+from tempest.schemas import LOAD_REJECTS, WEATHER_RAW, WEATHER_READINGS
 from tempest.sources.tables import read_table
 
 
@@ -97,3 +97,27 @@ def test_rejects_are_written_once(spark, sf_tiny):
     first = pipeline.load_folder(spark, folder, dt.datetime(2025, 12, 1))
     pipeline.load_folder(spark, folder, dt.datetime(2025, 12, 2))
     assert spark.read.parquet(f"{folder}/rejects.parquet").count() == first["rejected"] > 0
+
+
+def test_backfill_adds_new_keys_once_and_keeps_what_is_still_refused(spark):
+    t0 = dt.datetime(2025, 11, 1, 12)
+    folder = _tmp(spark, "backfill")
+    good = json.dumps({"name": "Accra", "dt": 1761998400, "main": None})
+    # Made-up rejects: a stored key, a new key listed twice, and a cut-off body.
+    rejects = [("Lagos_1761998400", _body(9), t0, "old reason", t0), ("Accra_1761998400", good, t0, None, t0),
+               ("Accra_1761998400", good, t0, None, t0 + dt.timedelta(hours=1)),
+               ("Lome_1761998400", '{"name": "Lo', t0, "old reason", t0)]
+    spark.createDataFrame(rejects, LOAD_REJECTS).write.parquet(f"{folder}/load_rejects.parquet")
+    raw = spark.createDataFrame([("Lagos_1761998400", _body(1), t0)], WEATHER_RAW)
+    stored = ingest.load_readings(spark.createDataFrame([], WEATHER_READINGS), raw)
+    stored.write.parquet(f"{folder}/weather_readings.parquet")
+    before = stored.collect()
+
+    report = pipeline.backfill_from_rejects(spark, folder, f"{folder}/left", t0)
+    assert report == {"documents_scanned": 3, "inserted": 1, "already_present": 1, "superseded": 0,
+                      "still_rejected": 1}
+    after = read_table(spark, folder, "weather_readings").collect()
+    assert len(after) == 2 and before[0] in after and {r.city for r in after} == {"Lagos", "Accra"}
+    left = spark.read.parquet(f"{folder}/left").collect()
+    assert [r.doc_id for r in left] == ["Lome_1761998400"] and left[0].reject_reason != "old reason"
+    assert pipeline.backfill_from_rejects(spark, folder, f"{folder}/left-2", t0)["inserted"] == 0
