@@ -55,6 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     load = sub.add_parser("load", help="stage and load the folder's raw table into its readings table")
     load.add_argument("--folder", required=True)
     load.add_argument("--load-time", default=None, help="UTC wall time; default now")
+    load.add_argument("--replay", action="store_true", help="read the whole raw table, not only what is new")
 
     stream = sub.add_parser("stream-readings", help="keep a readings table current from a landing folder")
     stream.add_argument("--landing", required=True)
@@ -82,7 +83,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "load":
         when = (_dt.datetime.fromisoformat(args.load_time) if args.load_time
                 else _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0))
-        print(json.dumps(pipeline.load_folder(spark, args.folder, when)))
+        print(json.dumps(pipeline.load_folder(spark, args.folder, when, replay=args.replay)))
     elif args.command == "stream-readings":
         from tempest.streaming.jobs import run_readings_stream
         stored = read_table(spark, args.stored, "weather_readings") if args.stored else None

@@ -508,6 +508,21 @@ def departure_risk_score_from_tables(spark, folder):
     return departure_risk_score(*_tables(spark, folder, "trips", "weather_readings"))
 
 
+DEPARTURE_RISK_SCORE_SQL = """
+WITH r AS (SELECT * FROM weather_readings WHERE city IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY city ORDER BY observed_at DESC NULLS LAST, id DESC) = 1),
+s AS (SELECT t.trip_id, t.origin_city, t.departure_time, r.observed_at AS reading_observed_at,
+             list_filter([CASE WHEN r.wind_speed_ms >= 10 THEN 'High Wind' END,
+                          CASE WHEN r.rain_1h_mm >= 5 THEN 'Heavy Rain' END,
+                          CASE WHEN r.visibility_m < 1000 THEN 'Low Visibility' END,
+                          CASE WHEN r.temp_c >= 35 THEN 'Extreme Heat' END],
+                         lambda x: x IS NOT NULL) AS risk_factors
+      FROM trips t LEFT JOIN r ON r.city = t.origin_city
+      WHERE t.actual_arrival_time IS NULL AND lower(trim(t.status)) = 'scheduled')
+SELECT *, CAST(len(risk_factors) AS INTEGER) AS risk_score FROM s
+"""
+
+
 def weather_adjusted_eta(trips: DataFrame, readings: DataFrame) -> DataFrame:
     """Planned arrival of unfinished trips moved by the mean lateness of past
     trips on the same route under the same departure weather class."""
@@ -537,6 +552,18 @@ def weather_adjusted_eta_from_tables(spark, folder):
     return weather_adjusted_eta(*_tables(spark, folder, "trips", "weather_readings"))
 
 
+WEATHER_ADJUSTED_ETA_SQL = _asof_cte() + """,
+h AS (SELECT origin_city, destination_city, weather_risk_level, count(*) AS history_trips,
+             avg((epoch_us(actual_arrival_time) - epoch_us(arrival_time)) / 1000000.0) AS mean_late_seconds
+      FROM a WHERE actual_arrival_time IS NOT NULL GROUP BY 1, 2, 3)
+SELECT a.trip_id, a.origin_city, a.destination_city, a.arrival_time, a.weather_risk_level,
+       coalesce(h.history_trips, 0) AS history_trips, h.mean_late_seconds,
+       a.arrival_time + to_seconds(CAST(round(coalesce(h.mean_late_seconds, 0)) AS BIGINT)) AS adjusted_arrival
+FROM a LEFT JOIN h USING (origin_city, destination_city, weather_risk_level)
+WHERE a.actual_arrival_time IS NULL
+"""
+
+
 def delay_quantiles_approx(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of arrival lateness per route."""
     qs = F.percentile_approx(F.col("late_minutes"), [0.5, 0.95], accuracy)

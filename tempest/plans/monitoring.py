@@ -18,8 +18,10 @@ from tempest.functions.payload import (FIELDS, node_at, nodes_column, parse_payl
                                        requested_name, http_status)
 from tempest.functions.time import as_date, ntz_literal, seconds_between
 from tempest.operators.aggregate import mean
+from tempest.operators.components import components
 from tempest.operators.temporal import last_value
 from tempest.plans.ingest import keep_rows
+from tempest.session import checkpoint_dir
 from tempest.sources.tables import read_table
 
 _TRIM = r"^\s+|\s+$"
@@ -369,12 +371,11 @@ def _json_type(n: Column) -> Column:
 
 def payload_field_profile(raw: DataFrame) -> DataFrame:
     """Per day, field and JSON type, how many object bodies carried that field so."""
-    nodes = raw.select(F.to_date("updated_at").alias("date"),
-                       nodes_column(parse_payload("raw_json")).alias("_s"),
-                       parse_payload("raw_json").isNotNull().alias("_obj"))
+    nodes = (raw.select(F.to_date("updated_at").alias("date"), parse_payload("raw_json").alias("_v"))
+             .select("date", nodes_column(F.col("_v")).alias("_s"), F.col("_v").isNotNull().alias("_obj")))
     pairs = F.array(*[F.struct(F.lit(path).alias("field"), _json_type(node_at(F.col("_s"), i)).alias("t"))
                       for i, (_, path, _) in enumerate(FIELDS)])
-    return (nodes.where(F.col("_obj"))
+    return (keep_rows(nodes, F.col("_obj"))
             .select("date", F.explode(pairs).alias("_p"))
             .groupBy("date", F.col("_p.field").alias("field"), F.col("_p.t").alias("value_type"))
             .agg(F.count(F.lit(1)).alias("rows"))
@@ -385,15 +386,20 @@ def payload_field_profile_from_tables(spark, folder):
     return payload_field_profile(read_table(spark, folder, "weather_raw"))
 
 
+def _answered_names(raw: DataFrame) -> DataFrame:
+    """Per landed JSON object, the name asked for and the name in the answer."""
+    bodies = keep_rows(raw.select(requested_name().alias("requested_name"), parse_payload("raw_json").alias("_v")),
+                       F.col("_v").isNotNull())
+    name = F.try_variant_get("_v", "$.name", "variant")
+    return (bodies.select("requested_name", name.alias("_n"))
+            .select("requested_name", F.when(F.schema_of_variant("_n") == "STRING",
+                                             F.try_variant_get("_n", "$", "string")).alias("returned_name")))
+
+
 def city_name_reconciliation(raw: DataFrame, cities: DataFrame) -> DataFrame:
     """Requested names against the names the service answers with."""
-    nodes = raw.select(requested_name().alias("requested_name"),
-                       F.try_variant_get(parse_payload("raw_json"), "$.name", "variant").alias("_n"),
-                       parse_payload("raw_json").isNotNull().alias("_obj"))
-    returned = F.when(F.schema_of_variant("_n") == "STRING", F.try_variant_get("_n", "$", "string"))
-    pairs = (nodes.where(F.col("_obj"))
-             .select("requested_name", returned.alias("returned_name"))
-             .groupBy("requested_name", "returned_name").agg(F.count(F.lit(1)).alias("payload_rows")))
+    pairs = (_answered_names(raw).groupBy("requested_name", "returned_name")
+             .agg(F.count(F.lit(1)).alias("payload_rows")))
     configured = cities.select(F.col("name").alias("_cfg")).where(F.col("_cfg").isNotNull()).distinct()
     return (pairs.join(configured, pairs["requested_name"] == configured["_cfg"], "left")
             .select("requested_name", "returned_name", "payload_rows",
@@ -408,6 +414,90 @@ def city_name_reconciliation_from_tables(spark, folder):
                                     read_table(spark, folder, "cities"))
 
 
+CITY_NAME_RECONCILIATION_SQL = """
+WITH p AS (
+  SELECT regexp_extract(doc_id, '^(.*)_[^_]*$', 1, 's') AS requested_name,
+         CASE WHEN json_type(raw_json, '$.name') = 'VARCHAR' THEN raw_json ->> '$.name' END AS returned_name
+  FROM (SELECT doc_id, CASE WHEN json_valid(raw_json) THEN raw_json END AS raw_json FROM weather_raw)
+  WHERE json_type(raw_json) = 'OBJECT')
+SELECT requested_name, returned_name, count(*) AS payload_rows,
+       requested_name IN (SELECT name FROM cities WHERE name IS NOT NULL) AS in_config,
+       requested_name = returned_name AS same_text
+FROM p GROUP BY 1, 2
+"""
+
+
+def city_name_dimension(cities: DataFrame, raw: DataFrame, readings: DataFrame, trips: DataFrame) -> DataFrame:
+    """Every spelling of a city in any table, with the configured city it means.
+
+    Names mean one place when they differ only in case and surrounding
+    spaces, or when the service answered one with the other, and so on from
+    name to name. A place takes the smallest ``city_id`` configured for it;
+    places that are not configured, such as depots, have none. NULL and blank
+    names are left out. All tables are reduced to distinct names before
+    names are linked.
+    """
+    answers = _answered_names(raw).distinct().checkpoint()
+    zero, no = F.lit(0).cast("long"), F.lit(False)
+
+    def names(df: DataFrame, *columns: str, ends=zero, stored=no) -> DataFrame:
+        return df.select(F.explode(F.array(*columns)).alias("name"), ends.alias("_ends"), stored.alias("_stored"))
+
+    def place(name: str) -> Column:
+        return F.lower(F.trim(F.col(name)))
+
+    spellings = (names(cities, "name").union(names(answers, "requested_name", "returned_name"))
+                 .union(names(readings, "city", stored=F.lit(True)))
+                 .union(names(trips, "origin_city", "destination_city", ends=F.lit(1).cast("long")))
+                 .where(F.trim("name") != "").groupBy("name")
+                 .agg(F.sum("_ends").alias("trip_ends"), F.max("_stored").alias("has_readings"))
+                 .withColumn("_place", place("name")))
+    links = (answers.where((F.trim("requested_name") != "") & (F.trim("returned_name") != ""))
+             .select(place("requested_name").alias("a"), place("returned_name").alias("b")))
+    roots = components(links).withColumnRenamed("node", "_place")
+
+    def rooted(df: DataFrame) -> DataFrame:
+        return df.join(roots, "_place", "left").withColumn("root", F.coalesce("root", "_place"))
+
+    configured = (rooted(cities.where((F.trim("name") != "") & F.col("city_id").isNotNull())
+                         .select("city_id", "name", place("name").alias("_place")))
+                  .groupBy("root").agg(F.min(F.struct("city_id", "name")).alias("_city")))
+    return (rooted(spellings).join(configured, "root", "left")
+            .select("name", F.col("_city.city_id").alias("city_id"), F.col("_city.name").alias("city_name"),
+                    "trip_ends", "has_readings"))
+
+
+def city_name_dimension_from_tables(spark, folder):
+    checkpoint_dir(spark)
+    return city_name_dimension(*[read_table(spark, folder, name)
+                                 for name in ("cities", "weather_raw", "weather_readings", "trips")])
+
+
+CITY_NAME_DIMENSION_SQL = f"""
+WITH RECURSIVE pairs AS ({CITY_NAME_RECONCILIATION_SQL}),
+names AS (
+  SELECT name, sum(ends) AS trip_ends, bool_or(stored) AS has_readings, lower(trim(name, ' ')) AS place
+  FROM (SELECT name, 0 AS ends, false AS stored FROM cities
+        UNION ALL SELECT requested_name, 0, false FROM pairs UNION ALL SELECT returned_name, 0, false FROM pairs
+        UNION ALL SELECT city, 0, true FROM weather_readings
+        UNION ALL SELECT origin_city, 1, false FROM trips UNION ALL SELECT destination_city, 1, false FROM trips)
+  WHERE trim(name, ' ') <> '' GROUP BY name),
+links AS (
+  SELECT lower(trim(requested_name, ' ')) AS a, lower(trim(returned_name, ' ')) AS b FROM pairs
+  WHERE trim(requested_name, ' ') <> '' AND trim(returned_name, ' ') <> ''),
+reach AS (
+  SELECT DISTINCT place, place AS other FROM names
+  UNION
+  SELECT r.place, l.b FROM reach r JOIN (SELECT a, b FROM links UNION SELECT b, a FROM links) l ON r.other = l.a),
+best AS (
+  SELECT r.place, min(struct_pack(city_id := c.city_id, name := c.name)) AS city
+  FROM reach r JOIN cities c ON lower(trim(c.name, ' ')) = r.other WHERE c.city_id IS NOT NULL GROUP BY r.place)
+SELECT n.name, b.city.city_id AS city_id, b.city.name AS city_name, CAST(n.trip_ends AS BIGINT) AS trip_ends,
+       n.has_readings
+FROM names n LEFT JOIN best b USING (place)
+"""
+
+
 def distinct_documents_daily_approx(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct documents per requested city and day (HyperLogLog++).
 

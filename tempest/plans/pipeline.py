@@ -1,8 +1,9 @@
 """The scheduled run: fetch, stage, load, with one retry on failure.
 
 Tables live under one folder: ``weather_raw`` (append-only landed rows),
-``weather_readings`` (typed readings), ``rejects``. A run appends what it
-fetched to the raw table first, so the fetch never repeats, then loads:
+``weather_readings`` (typed readings), ``rejects``, ``loaded_files``. A run
+appends what it fetched to the raw table first, so the fetch never repeats,
+then loads the raw files that no load has finished yet:
 new keys are appended to the readings table, rejected documents are
 written with their reason. Because the load recomputes "new keys" against
 the table as it is, a rerun after a failure completes the work without
@@ -16,6 +17,7 @@ import hashlib
 import time
 from collections.abc import Callable
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +49,29 @@ def _append_readings(rows: DataFrame, stored: DataFrame, path: str) -> None:
         _append(rows.sortWithinPartitions("city", "observed_at"), path)
 
 
-def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime) -> dict:
-    """Load the folder's raw table into its readings table; returns the counts."""
-    checkpoint_dir(spark)
+def _landed_since_last_load(spark: SparkSession, folder: str, replay: bool) -> tuple[DataFrame, list[str]]:
+    """Rows in files of the raw table that no finished load has read, and those files."""
     raw = read_table(spark, folder, "weather_raw")
+    files, log = raw.inputFiles(), table_path(folder, "loaded_files")
+    if replay or not path_exists(spark, log):
+        return raw, files
+    done = {row.file for row in spark.read.parquet(log).select("file").distinct().collect()}
+    files = [file for file in files if file not in done]
+    if not files:
+        return raw.limit(0), files
+    return spark.read.schema(raw.schema).parquet(*[unquote(file) for file in files]), files
+
+
+def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime, replay: bool = False) -> dict:
+    """Load what landed in the folder's raw table since the last load into its readings table.
+
+    The table ``loaded_files`` lists the raw files that loads have finished,
+    so it is as long as Spark's own file listing, and files of a load that
+    broke off are read again. ``replay`` reads the whole raw table. Returns
+    the counts.
+    """
+    checkpoint_dir(spark)
+    raw, files = _landed_since_last_load(spark, folder, replay)
     readings_path = table_path(folder, "weather_readings")
     if not path_exists(spark, readings_path):
         spark.createDataFrame([], WEATHER_READINGS).write.mode("errorifexists").parquet(readings_path)
@@ -72,6 +93,9 @@ def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime) -> di
             rejects = rejects.join(spark.read.parquet(path).select("doc_id", "updated_at"),
                                    ["doc_id", "updated_at"], "left_anti").checkpoint()
         rejects.write.mode("append").parquet(path)
+        if files:
+            (spark.createDataFrame([(file, load_time) for file in files], "file string, load_time timestamp_ntz")
+             .coalesce(1).write.mode("append").parquet(table_path(folder, "loaded_files")))
     finally:
         parsed.unpersist()
     return report

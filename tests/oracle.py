@@ -72,3 +72,9 @@ def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-6):
                 assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
             else:
                 assert u == v, (x, y)
+
+
+def assert_rank(values, found: float, q: float, off: float = 0.01):
+    """``found`` is the ``q`` quantile of ``values``, give or take ``off`` of the ranks."""
+    values, n = np.asarray(values, float), len(values)
+    assert (values < found - 1e-9).sum() <= (q + off) * n and (values <= found + 1e-9).sum() >= (q - off) * n

@@ -1,3 +1,6 @@
+import datetime as dt
+import math
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -50,3 +53,20 @@ def test_forecast_one_row_per_city_an_hour_ahead(spark, sf_small):
     assert len(out) == cities
     assert ((out.forecast_at - out.last_observed_at) == pd.Timedelta(hours=1)).all()
     assert out.forecast_temp_c.notna().all()
+
+
+def test_forecast_beats_the_last_temperature(spark):
+    def temperature(when):
+        return 15 + when.day % 5 + 8 * math.sin(2 * math.pi * when.hour / 24)
+
+    start = dt.datetime(2025, 10, 1)
+    hours = [start + dt.timedelta(hours=h) for h in range(20 * 24)]
+    rows = (spark.createDataFrame([(i, "Lagos", t, temperature(t)) for i, t in enumerate(hours)],
+                                  "id long, city string, observed_at timestamp_ntz, temp_c double")
+            .withColumn("temp_c", F.col("temp_c").cast("decimal(18,6)")))
+    for hour in (2, 9, 16):
+        last = dt.datetime(2025, 10, 18, hour)
+        made = Mo.next_hour_temperature_forecast(rows.where(F.col("observed_at") <= F.lit(last))).first()
+        actual = temperature(last + dt.timedelta(hours=1))
+        assert made.last_observed_at == last
+        assert abs(float(made.forecast_temp_c) - actual) < 0.5 * abs(temperature(last) - actual)

@@ -16,6 +16,8 @@ CASES = [
     ("city_config_check", M.city_config_check_from_tables, M.CITY_CONFIG_CHECK_SQL),
     ("trip_records_audit", M.trip_records_audit_from_tables, M.TRIP_RECORDS_AUDIT_SQL),
     ("delay_records_audit", M.delay_records_audit_from_tables, M.DELAY_RECORDS_AUDIT_SQL),
+    ("city_name_reconciliation", M.city_name_reconciliation_from_tables, M.CITY_NAME_RECONCILIATION_SQL),
+    ("city_name_dimension", M.city_name_dimension_from_tables, M.CITY_NAME_DIMENSION_SQL),
     ("ingestion_completeness", M.ingestion_completeness_from_tables, M.INGESTION_COMPLETENESS_SQL),
 ]
 
@@ -82,3 +84,10 @@ def test_distinct_documents_close_to_exact(spark, sf_small):
 def test_audit_matches_sql_on_odd_rows(spark, data_root, name, fn, sql):
     folder = f"{data_root}/odd"
     assert_same(fn(spark, folder), duck(folder, sql))
+
+
+@pytest.mark.parametrize("query", [M.payload_field_profile, M.fetch_error_summary,
+                                   lambda raw: M._answered_names(raw).distinct()])
+def test_each_body_is_parsed_once(spark, query):
+    plan = query(spark.createDataFrame([], WEATHER_RAW))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("parse_json" in line or "parseJson" in line for line in plan.splitlines()) == 1

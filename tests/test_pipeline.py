@@ -95,7 +95,7 @@ def test_rejects_are_written_once(spark, sf_tiny):
     folder = _tmp(spark, "rejects")
     read_table(spark, sf_tiny, "weather_raw").write.parquet(f"{folder}/weather_raw.parquet")
     first = pipeline.load_folder(spark, folder, dt.datetime(2025, 12, 1))
-    pipeline.load_folder(spark, folder, dt.datetime(2025, 12, 2))
+    pipeline.load_folder(spark, folder, dt.datetime(2025, 12, 2), replay=True)
     assert spark.read.parquet(f"{folder}/rejects.parquet").count() == first["rejected"] > 0
 
 
@@ -121,3 +121,23 @@ def test_backfill_adds_new_keys_once_and_keeps_what_is_still_refused(spark):
     left = spark.read.parquet(f"{folder}/left").collect()
     assert [r.doc_id for r in left] == ["Lome_1761998400"] and left[0].reject_reason != "old reason"
     assert pipeline.backfill_from_rejects(spark, folder, f"{folder}/left-2", t0)["inserted"] == 0
+
+
+def test_a_load_reads_only_what_no_load_has_finished(spark):
+    t0 = dt.datetime(2025, 11, 1, 12)
+    folder = _tmp(spark, "increments of a table")
+    path = f"{folder}/weather_raw.parquet"
+
+    def land(name, when):
+        body = _body(1).replace("Lagos", name)
+        spark.createDataFrame([(f"{name}_1761998400", body, when)], WEATHER_RAW).write.mode("append").parquet(path)
+
+    land("Lagos", t0)
+    assert pipeline.load_folder(spark, folder, t0)["inserted"] == 1
+    assert pipeline.load_folder(spark, folder, t0)["documents_scanned"] == 0
+    # A row that lands later counts as new, however old its time is.
+    land("Accra", t0 - dt.timedelta(days=90))
+    report = pipeline.load_folder(spark, folder, t0)
+    assert (report["documents_scanned"], report["inserted"]) == (1, 1)
+    assert pipeline.load_folder(spark, folder, t0, replay=True)["already_present"] == 2
+    assert read_table(spark, folder, "weather_readings").count() == 2

@@ -1,7 +1,7 @@
 import pytest
 
 from tempest.plans import reports as R
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_rank, assert_same, duck
 
 CASES = [
     ("daily_weather_trends", R.daily_weather_trends_from_tables, R.DAILY_WEATHER_TRENDS_SQL),
@@ -49,3 +49,14 @@ def test_month_partitioned_table_gives_same_report_and_prunes(spark, sf_small):
     assert sorted(map(str, flat.collect())) == sorted(map(str, parted.collect()))
     plan = parted._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_temperature_quantiles_are_close_in_rank(spark, sf_small):
+    exact = duck(sf_small, """SELECT city, list(CAST(temp_c AS DOUBLE)) AS t FROM weather_readings
+                              WHERE city IS NOT NULL AND temp_c IS NOT NULL GROUP BY 1""").set_index("city").t
+    got = R.temperature_quantiles_approx_from_tables(spark, sf_small).collect()
+    assert len(got) == len(exact)
+    for row in got:
+        assert row.readings == len(exact[row.city])
+        for found, q in ((row.p10_temp_c, 0.1), (row.p50_temp_c, 0.5), (row.p90_temp_c, 0.9)):
+            assert_rank(exact[row.city], found, q)
