@@ -108,11 +108,12 @@ def _listed(docs: DataFrame, windows: bool) -> DataFrame:
 
 
 def _named_elsewhere(names: DataFrame, alias: str, earlier: bool) -> DataFrame:
-    """Names of each document that another one has, or an earlier one."""
+    """Names of each row that another one has, or one with a smaller ``doc_id``."""
     by_name = Window.partitionBy("name").orderBy("doc_id")
-    other = F.lag("doc_id").over(by_name).isNotNull()
-    if not earlier:
-        other = other | F.lead("doc_id").over(by_name).isNotNull()
+    if earlier:
+        other = F.first("doc_id").over(by_name) < F.col("doc_id")
+    else:
+        other = F.lag("doc_id").over(by_name).isNotNull() | F.lead("doc_id").over(by_name).isNotNull()
     return (names.withColumn("other", other).filter("other")
             .groupBy("doc_id").agg(F.collect_list("name").alias(alias)))
 
@@ -148,8 +149,8 @@ def _keep_rest() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch
 def remove_repeated_words(docs: DataFrame) -> DataFrame:
     """Remove each word inside a 13-word window that a document with a smaller ``doc_id`` has.
 
-    ``docs`` has ``doc_id`` (integer, unique) and ``text``; other columns are
-    ignored. Returns ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the
+    ``docs`` has ``doc_id`` (integer) and ``text``; other columns are ignored.
+    Rows with the same ``doc_id`` take nothing from each other. Returns ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the
     kept words joined by one space. Windows are judged on the input, not on
     what is left. Null, empty and short texts lose nothing, nor do rows
     without ``doc_id``.

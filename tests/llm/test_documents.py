@@ -91,6 +91,14 @@ def test_repeated_words_of_earlier_documents_go(docs, texts):
     assert got == expected
 
 
+def test_repeated_rows_keep_their_words(spark):
+    text, other = (" ".join(f"{c}{k}" for k in range(40)) for c in "ab")
+    rows = [(1, text), (1, text), (2, text + " more"), (3, other), (3, other)]
+    got = recompression_dedup.remove_repeated_words(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == [
+        (1, text), (1, text), (2, "more"), (3, other), (3, other)]
+
+
 @pytest.mark.parametrize("shard_bytes", [2_000, 2_000_000])
 def test_repeated_bytes_go_everywhere(docs, texts, shard_bytes, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", shard_bytes)
