@@ -180,8 +180,8 @@ def quality_scores(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     All other columns stay. Texts of under five words, null ones included,
     give no ground for a verdict: they get 1 and are accepted. Training reads
-    about ``TRAINING_DOCUMENTS`` documents, chosen by a hash of the text; votes
-    are counted over all.
+    about ``TRAINING_DOCUMENTS`` documents, chosen by a hash of
+    ``doc_id`` and text; votes are counted over all.
     """
     docs = docs.drop("quality", "accepted")
     names = docs.columns
@@ -191,8 +191,8 @@ def quality_scores(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         patterns = codes[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3 - 1
         posterior[codes] = vote_posteriors(patterns, counts)
     share = min(1.0, TRAINING_DOCUMENTS / max(counts.sum(), 1))
-    weights = _fit(docs.select("text").filter(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)), posterior)
+    weights = _fit(docs.filter(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text"), posterior)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):

@@ -92,16 +92,25 @@ def _value(bias: np.ndarray, linear: np.ndarray, sums: np.ndarray, squares: np.n
     return bias + linear + 0.5 * (sums ** 2 - squares).sum(axis=1)
 
 
+def training_sample(labelled: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of about ``TRAINING_DOCUMENTS`` rows that have both.
+
+    Rows are chosen by a hash of ``doc_id`` and ``text``, so copies of a text
+    are thinned out like all others.
+    """
+    labelled = (labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+                .filter("toxic in (0, 1) and text is not null"))
+    share = min(1.0, TRAINING_DOCUMENTS / max(labelled.count(), 1))
+    chosen = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000)
+    return labelled.filter(chosen).select("text", "toxic")
+
+
 def fit_toxicity(labelled: DataFrame) -> dict:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of about ``TRAINING_DOCUMENTS`` rows.
+    """Learn from the ``training_sample`` of rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
     With no rows, or rows of one class only, the model scores every text with
     the rate it saw.
     """
-    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
-    share = min(1.0, TRAINING_DOCUMENTS / max(labelled.count(), 1))
-    labelled = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms, rows, labels, count = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], 0
         for batch in pieces(batches, "text"):
@@ -127,7 +136,7 @@ def fit_toxicity(labelled: DataFrame) -> dict:
             [pa.array([v.astype(float).tolist()], pa.list_(pa.float64())) for v in values],
             ["terms", "bias", "weights", "factors"])
 
-    row = labelled.repartition(1).mapInArrow(
+    row = training_sample(labelled).repartition(1).mapInArrow(
         fit, "terms array<double>, bias array<double>, weights array<double>, factors array<double>").first() or ([], [0.0], [], [])
     return {"terms": np.array(row[0], np.int64), "bias": np.array(row[1]), "weights": np.array(row[2]),
             "factors": np.array(row[3]).reshape(-1, FACTORS)}

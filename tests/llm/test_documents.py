@@ -198,6 +198,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum((r.score >= toxicity.THRESHOLD) != (r.toxic == 1) for r in got) <= 2
 
 
+@pytest.mark.parametrize("filler", [None, "a b c d e"])
+def test_toxicity_trains_on_a_fair_sample(spark, filler, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_DOCUMENTS", 200)
+    rows = [(k, filler if k % 2 else f"word{k} text", int(k % 10 == 0)) for k in range(4000)]
+    sample = toxicity.training_sample(spark.createDataFrame(rows, "doc_id int, text string, toxic int")).collect()
+    assert 140 < len(sample) < 260
+    assert sum(r.text == filler for r in sample) < 140
+
+
 def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
