@@ -270,6 +270,18 @@ def ngram_classes_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_class(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each class of near copies."""
-    kept = ngram_classes(docs, width, percent).filter("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest ``doc_id`` of each class of near copies.
+
+    Of rows with the same ``doc_id`` and text one is kept. Where one ``doc_id``
+    has several texts, the first in order is compared. The others are kept, as
+    are all rows without ``doc_id``: no class can name them.
+    """
+    reused = saved(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
+                   .filter("n > 1").select("doc_id"), "reused-ids")
+    distinct = docs.join(reused, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    ranked = saved(distinct.select(F.struct(*docs.columns).alias("row"), place.alias("place")), "reused")
+    compared = docs.join(reused, "doc_id", "left_anti").unionByName(ranked.filter("place = 1").select("row.*"))
+    copies = ngram_classes(compared, width, percent).filter("component_id < doc_id").select("doc_id")
+    return (compared.join(copies, "doc_id", "left_anti")
+            .unionByName(ranked.filter("place > 1").select("row.*")))

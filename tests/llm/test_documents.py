@@ -78,6 +78,15 @@ def test_classes_of_near_copies(docs, texts, group_size, monkeypatch):
     assert got == {i: (len(sets[i]), roots[i]) for i in sets}
 
 
+def test_one_of_each_class_stays(spark):
+    text, other, third = (" ".join(f"{c}{k}" for k in range(40)) for c in "abc")
+    rows = [(1, text), (1, text), (2, text), (3, other), (3, other), (4, None), (None, text), (None, None),
+            (5, text), (5, third)]
+    got = ngram_join.one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter(
+        [(1, text), (3, other), (4, None), (None, text), (None, None), (5, third)])
+
+
 def test_repeated_words_of_earlier_documents_go(docs, texts):
     first, expected = {}, {}
     for i, text in texts.items():
