@@ -126,7 +126,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
 def replace_pii(docs: DataFrame, key: str = "tempest") -> DataFrame:
     """Replace the entities in ``text``; add ``n_entities``, how many there were.
 
-    ``docs`` has a unique ``doc_id``. All other columns stay as they are. Null
+    ``docs`` has a ``doc_id``; repeated rows get the same surrogates. All other columns stay as they are. Null
     and empty texts stay null and empty. Rows without ``doc_id`` keep their
     place but lose their entities altogether, as nothing ties a row to its
     surrogates. ``key`` decides the surrogates and should be kept secret.
@@ -134,16 +134,20 @@ def replace_pii(docs: DataFrame, key: str = "tempest") -> DataFrame:
     docs = docs.drop("n_entities")
     found = saved(
         docs.filter(F.col("text").rlike(HINT))
-        .select("doc_id", F.regexp_extract_all("text", F.lit(f"({ANY_ENTITY})"), F.lit(1)).alias("entities"))
+        .select("doc_id", F.xxhash64("text").alias("text_hash"),
+                F.regexp_extract_all("text", F.lit(f"({ANY_ENTITY})"), F.lit(1)).alias("entities"))
         .filter("doc_id is not null and size(entities) > 0")
-        .select("doc_id", F.posexplode("entities").alias("place", "entity")), "found")
-    replaced = (found.join(surrogates(found, key), "entity").groupBy("doc_id")
-                .agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("new")))
+        .select("doc_id", "text_hash", F.posexplode("entities").alias("place", "entity")), "found")
+    # a set, as a repeated row finds the same entities in the same places again
+    replaced = (found.join(surrogates(found, key), "entity")
+                .groupBy(F.col("doc_id").alias("found_in"), "text_hash")
+                .agg(F.sort_array(F.collect_set(F.struct("place", "surrogate"))).alias("new")))
     # a gap before, between and after the entities; each but the last is followed by a surrogate
     text = bound(F.split("text", ANY_ENTITY, -1), lambda gaps: F.array_join(F.transform(
         gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(F.col("new"), i)["surrogate"], F.lit("")))), ""))
     nameless = F.col("doc_id").isNull() & F.col("text").rlike(HINT)
-    return (docs.join(replaced, "doc_id", "left")
+    own = (docs["doc_id"] == replaced["found_in"]) & (F.xxhash64(docs["text"]) == replaced["text_hash"])
+    return (docs.join(replaced, own, "left")
             .withColumn("text", F.when(F.col("new").isNotNull(), text)
                         .when(nameless, F.regexp_replace("text", ANY_ENTITY, "")).otherwise(F.col("text")))
             .withColumn("n_entities", F.coalesce(F.size("new"), F.lit(0)).cast("long"))

@@ -171,6 +171,18 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert re.fullmatch(r'token = "[0-9a-f]{40}"', got[905].text) and got[905].n_entities == 1
 
 
+def test_repeated_rows_get_the_same_surrogates(spark):
+    # Personal data below is made up for the test.
+    text = "Write to ann@mail.example.com or to bob@mail.example.com today."
+    rows = [(1, text), (2, text), (2, text), (2, "Ask bob@mail.example.com first.")]
+    got = pii.replace_pii(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    once = next(r for r in got if r.doc_id == 1)
+    ann, bob = re.findall(r"\S+@example\.org", once.text)
+    assert ann != bob and once.text == f"Write to {ann} or to {bob} today."
+    assert sorted((r.text, r.n_entities) for r in got if r.doc_id == 2) == [
+        (f"Ask {bob} first.", 1), (once.text, 2), (once.text, 2)]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
 def test_ids_match_the_tokenizers_library(spark, docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
