@@ -10,11 +10,14 @@ linked pairs of a large family of near copies. The join works in these steps:
    This is tested on a sample of the token space, chosen by token hash and so
    the same for all sets, and drops most documents without missing a link;
    those that pass are tested on all their tokens.
-3. The remaining sets are partitioned into small groups of similar sets by
-   the min-hash of their shared tokens. The token-group matrix holds each group's token union.
-4. The tokens a set shares with a group's union bound its overlap with every
-   member. Only groups whose bound reaches the threshold are opened, and there
-   the exact similarity with each member decides.
+3. The remaining sets are dealt into small groups of similar sets by two
+   min-hashes of their shared tokens and compared inside them. That joins
+   nearly all of a family of near copies, however large, in linear time.
+4. Each family found so, and each group of sets without links, is a group of
+   the token-group matrix, which holds its token union. The tokens a set shares
+   with the union of another group bound its overlap with every member. Only
+   groups whose bound reaches the threshold are opened, and there the exact
+   similarity with each member decides.
 5. Links are reduced to one edge a set and group, which keeps connectivity,
    and connected components give each document its class.
 """
@@ -109,9 +112,9 @@ def _missing(percent: int) -> F.Column:
 
 
 def _linkable(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Sets of which enough tested tokens occur in other sets, with their ``signature``.
+    """Sets of which enough tested tokens occur in other sets, with two ``signatures``.
 
-    The signature is a min-hash over the shared tokens alone: an edit that no
+    A signature is a min-hash over the shared tokens alone: an edit that no
     other text has can't set a near copy apart from its family.
     """
     by_token = Window.partitionBy("token").orderBy("owner")
@@ -122,58 +125,95 @@ def _linkable(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("most", F.last("owner").over(whole))
         .filter("tested and least <> most and (previous is null or previous <> owner)")
         .groupBy(F.col("owner").alias("set_key"))
-        .agg(F.count("*").alias("n_shared"), F.min("token").alias("signature")))
+        .agg(F.count("*").alias("n_shared"),
+             F.array(F.min("token"), F.min(F.xxhash64("token"))).alias("signatures")))
     return (sets.join(shared, "set_key")
             .filter(F.col("n_shared") >= F.col("n_tested") - _missing(percent)).drop("n_shared"))
 
 
-def _grouped(sets: DataFrame) -> DataFrame:
-    """Give each set a group of similar sets: those with its min-hash, split at random
-    where they are more than a group may hold."""
-    sizes = sets.groupBy("signature").agg(F.count("*").alias("size"))
-    part = F.expr(f"pmod(xxhash64(doc_id), (size + {GROUP_SIZE - 1}) div {GROUP_SIZE})")
-    return (sets.join(sizes, "signature")
-            .withColumn("home", F.xxhash64("signature", part)).drop("size"))
+def _dealt(sets: DataFrame, which: int) -> DataFrame:
+    """``doc_id`` and ``home``, a group of similar sets: those that share a signature, split at
+    random where they are more than a group may hold. ``n`` is the number that share it."""
+    sets = sets.select("doc_id", F.col("signatures")[which].alias("signature"))
+    sizes = sets.groupBy("signature").agg(F.count("*").alias("n"))
+    part = F.expr(f"pmod(xxhash64(doc_id, {which}), (n + {GROUP_SIZE - 1}) div {GROUP_SIZE})")
+    return sets.join(sizes, "signature").select("doc_id", F.xxhash64("signature", part).alias("home"), "n")
 
 
-def _qualifying(tokens: DataFrame, matrix: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a set and a group (``home``) whose token union covers enough of the set.
+def _qualifying(tokens: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a set and another group (``home``) whose token union covers enough of the set.
 
+    ``tokens`` are the sets' tokens with ``tested``; ``homes`` gives each set's own group.
     A group that qualifies has one of any tokens that are more than a partner
     can lack, so only each set's tokens in the fewest groups look for groups.
     All tested tokens then give the bound.
     """
+    matrix = tokens.join(homes.select("doc_id", "home"), "doc_id").select("token", "home").distinct()
+    tested = tokens.filter("tested").select("doc_id", "token")
+    sets = homes.join(tested.groupBy("doc_id").agg(F.count("*").alias("n_tested")), "doc_id")
     rarest = Window.partitionBy("doc_id").orderBy("n_homes", "token")
     candidates = (
-        tokens.join(matrix.groupBy("token").agg(F.count("*").alias("n_homes")), "token")
+        tested.join(matrix.groupBy("token").agg(F.count("*").alias("n_homes")), "token")
         .withColumn("place", F.row_number().over(rarest))
-        .join(sets.select("doc_id", "n_shingles"), "doc_id")
-        .filter(F.col("place") <= _missing(percent) + 1)
-        .join(matrix, "token").select("doc_id", "home").distinct())
-    return (candidates.join(tokens, "doc_id").join(matrix, ["token", "home"])
+        .join(sets.select("doc_id", "n_shingles", F.col("home").alias("own")), "doc_id")
+        .filter((F.col("place") <= _missing(percent) + 1) & (F.col("n_homes") > 1))
+        .join(matrix, "token").filter("home <> own").select("doc_id", "home").distinct())
+    return (candidates.join(tested, "doc_id").join(matrix, ["token", "home"])
             .groupBy("doc_id", "home").agg(F.count("*").alias("n_bound"))
             .join(sets.select("doc_id", "n_shingles", "n_tested"), "doc_id")
             .filter(F.col("n_bound") >= F.col("n_tested") - _missing(percent))
             .select("doc_id", "home"))
 
 
+class _Group:
+    """The sets of one group, indexed by token, and which of them are known to be linked."""
+
+    def __init__(self, ids: list[int], sets: list[np.ndarray]) -> None:
+        self.ids, self.roots = ids, {x: x for x in ids}
+        self.sizes = np.array([len(x) for x in sets])
+        flat = np.concatenate(sets)
+        order = np.argsort(flat, kind="stable")
+        self.tokens, self.owners = flat[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+
+    def root(self, x: int) -> int:
+        while self.roots[x] != x:
+            self.roots[x] = self.roots[self.roots[x]]
+            x = self.roots[x]
+        return x
+
+    def linked(self, tokens: np.ndarray, percent: int) -> list[int]:
+        """Members that a set of tokens links with."""
+        low = np.searchsorted(self.tokens, tokens, "left")
+        count = np.searchsorted(self.tokens, tokens, "right") - low
+        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        common = np.bincount(self.owners[at], minlength=len(self.ids))
+        union = self.sizes + len(tokens) - common
+        return [self.ids[i] for i in np.flatnonzero(100 * common >= percent * union)]
+
+    def join(self, members: list[int]) -> None:
+        for other in members[1:]:
+            self.roots[self.root(other)] = self.root(members[0])
+
+    def edges(self) -> list[tuple[int, int]]:
+        return [(x, self.root(x)) for x in self.roots if self.root(x) != x]
+
+
 def _compare(width: int, percent: int, fold: bool):
     """Exact comparison of the sets that opened a group with its members.
 
     Rows come sorted by group, members first. Memory holds the members of one
-    group; the others stream by.
+    group; the others stream by. Where none do, the members are compared with each other.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, sets, index, roots = None, [], [], None, {}
-
-        def root(x: int) -> int:
-            while roots[x] != x:
-                roots[x] = roots[roots[x]]
-                x = roots[x]
-            return x
+        at, ids, sets, group = None, [], [], None
 
         def close() -> list[tuple[int, int]]:
-            return [(x, root(x)) for x in roots if root(x) != x]
+            if group is None and len(ids) > 1:
+                inner = _Group(ids, sets)
+                for tokens in sets:
+                    inner.join(inner.linked(tokens, percent))
+                return inner.edges()
+            return group.edges() if group else []
 
         for batch in pieces(batches, "text"):
             edges: list[tuple[int, int]] = []
@@ -181,31 +221,18 @@ def _compare(width: int, percent: int, fold: bool):
                        batch.column("doc_id").to_pylist(),
                        shingle_sets(batch.column("text"), width, fold))
             for home, member, doc_id, tokens in rows:
-                if home != group:
+                if home != at:
                     edges += close()
-                    group, ids, sets, index, roots = home, [], [], None, {}
+                    at, ids, sets, group = home, [], [], None
                 if member:
                     ids.append(doc_id)
                     sets.append(tokens)
-                    roots[doc_id] = doc_id
                     continue
-                if index is None:
-                    sizes = np.array([len(x) for x in sets])
-                    flat = np.concatenate(sets)
-                    order = np.argsort(flat, kind="stable")
-                    index = flat[order], np.repeat(np.arange(len(sets)), sizes)[order], sizes
-                found, owners, sizes = index
-                low = np.searchsorted(found, tokens, "left")
-                count = np.searchsorted(found, tokens, "right") - low
-                at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                common = np.bincount(owners[at], minlength=len(sets))
-                union = sizes + len(tokens) - common
-                linked = [ids[i] for i in np.flatnonzero(100 * common >= percent * union)
-                          if ids[i] != doc_id]
+                group = group or _Group(ids, sets)
+                linked = group.linked(tokens, percent)
                 if linked:
                     edges.append((doc_id, linked[0]))
-                    for other in linked[1:]:
-                        roots[root(other)] = root(linked[0])
+                    group.join(linked)
             yield _edge_batch(edges)
         yield _edge_batch(close())
 
@@ -239,24 +266,39 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 80,
     # the same test on all tokens, among what is left
     left = texts.select("doc_id", "n_shingles", F.col("doc_id").alias("set_key"),
                         F.col("n_shingles").alias("n_tested"))
-    grouped = _grouped(_linkable(_tokens(texts, width, percent, fold, 1, "doc_id"), left, percent))
-    texts = saved(texts.join(grouped.select("doc_id", "home"), "doc_id"), "grouped")
-
+    left = _linkable(_tokens(texts, width, percent, fold, 1, "doc_id"), left, percent)
+    texts = saved(texts.join(left.select("doc_id", "signatures"), "doc_id"), "similar")
+
+    def compared(rows: DataFrame) -> DataFrame:
+        """Links found in ``home``, ``member``, ``doc_id``: one edge a set and group."""
+        rows = (rows.join(texts.select("doc_id", "text"), "doc_id")
+                .repartition("home").sortWithinPartitions("home", F.desc("member"))
+                .select("home", "member", "doc_id", "text"))
+        return saved(rows.mapInArrow(_compare(width, percent, fold), "a long, b long"), "links")
+
+    # Families of near copies come together inside small groups, dealt twice.
+    dealt = [_dealt(texts, which) for which in (0, 1)]
+    inside = [compared(homes.filter("n > 1").select("home", F.lit(True).alias("member"), "doc_id"))
+              for homes in dealt]
+    family = components(inside[0].union(inside[1])).select(F.col("node").alias("doc_id"), "root")
+    # Each family is then one group; a set without links stays in the group it was compared in.
+    home = F.when(F.col("root").isNull(), F.col("home")).otherwise(F.xxhash64("root"))
+    homes = saved(texts.select("doc_id", "n_shingles").join(dealt[0], "doc_id").join(family, "doc_id", "left")
+                  .select("doc_id", "n_shingles", home.alias("home")), "homes")
     tokens = saved(_tokens(texts, width, percent, fold, GROUP_SHARE, "doc_id")
                    .withColumnRenamed("owner", "doc_id"), "tokens")
-    homes = texts.select("doc_id", "home", "n_shingles").join(
-        tokens.filter("tested").groupBy("doc_id").agg(F.count("*").alias("n_tested")), "doc_id")
-    matrix = tokens.join(homes.select("doc_id", "home"), "doc_id").select("token", "home").distinct()
-    opened = _qualifying(tokens.filter("tested"), matrix, homes, percent)
-    opened = saved(opened, "opened")
-    wanted = opened.groupBy("home").agg(F.count("*").alias("n")).filter("n > 1").select("home")
-    visits = (opened.join(wanted, "home").withColumn("member", F.lit(False))
-              .unionByName(homes.join(wanted, "home").select("home", "doc_id", F.lit(True).alias("member"))))
-    edges = (visits.join(texts.select("doc_id", "text"), "doc_id")
-             .repartition("home").sortWithinPartitions("home", F.desc("member"))
-             .select("home", "member", "doc_id", "text")
-             .mapInArrow(_compare(width, percent, fold), "a long, b long"))
-
+    opened = saved(_qualifying(tokens, homes, percent), "opened")
+    sizes = homes.groupBy("home").agg(F.expr(f"(count(*) + {GROUP_SIZE - 1}) div {GROUP_SIZE}").alias("parts"))
+    wanted = sizes.join(opened.select("home").distinct(), "home")
+    visits = (
+        opened.join(wanted, "home").select(
+            "home", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("member"),
+            "doc_id")
+        .unionByName(homes.join(wanted, "home").select(
+            "home", F.expr("pmod(xxhash64(doc_id), parts)").alias("part"), F.lit(True).alias("member"), "doc_id")))
+    across = compared(visits.select(F.xxhash64("home", "part").alias("home"), "member", "doc_id"))
+
+    edges = inside[0].union(inside[1]).union(across)
     roots = components(edges)
     classes = (sets.select(*keys, F.col("doc_id").alias("node")).join(roots, "node", "left")
                .select(*keys, F.coalesce("root", "node").alias("root")))
