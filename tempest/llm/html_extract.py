@@ -16,6 +16,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -66,9 +67,9 @@ def _describe(page: Page) -> tuple[np.ndarray, list[list[int]]]:
         nodes[parent] += nodes[i]
     siblings, alike, place = np.zeros(count), np.zeros(count), np.zeros(count)
     for own in children:
-        tags = [page.tags[i] for i in own]
+        tags = Counter(page.tags[i] for i in own)
         for k, i in enumerate(own):
-            siblings[i], alike[i], place[i] = len(own), tags.count(tags[k]) / len(own) if len(own) < 50 else 1, k / len(own)
+            siblings[i], alike[i], place[i] = len(own), tags[page.tags[i]] / len(own), k / len(own)
     values = np.stack([text, text / max(text[0], 1), links / np.maximum(text, 1), text / nodes,
                        np.array(depth), siblings, alike, place])
     buckets: list[list[int]] = []
@@ -210,7 +211,7 @@ def training_page(rng: random.Random) -> str:
     title = element("h1", 1, words(1, 12)) if rng.random() < 0.8 else ""
     if rng.random() < 0.2:
         title = element("header", 1, title)
-    inner = title + paragraphs(1, 1, 4) + some(["advert", "share", "side"], 0.15) + paragraphs(1, 0, 8)
+    inner = title + paragraphs(1, 1, 4) + some(["advert", "advert", "share", "side", "notice"], 0.3) + paragraphs(1, 0, 8)
     inner += some(["share", "comments", "notice"], 0.15)
     tag = rng.choice(["article", "article", "article", "main", "div", "section"])
     named = tag in ("div", "section") or rng.random() < 0.3

@@ -19,6 +19,14 @@ def test_article_without_its_surroundings(spark):
     assert [got[k].text for k in (2, 3, 4)] == ["", "", "plain <3 text"]
 
 
+def test_an_advert_in_a_long_article():
+    story = [f"<p>Paragraph {k} tells how the river rose and fell again.</p>" for k in range(60)]
+    advert = '<div class="advert">Buy two boats and get one free</div>'
+    page = f"<html><body><article>{''.join(story[:30])}{advert}{''.join(story[30:])}</article></body></html>"
+    found, = html_extract.main_texts([page], html_extract.article_model())
+    assert found == " ".join(p[3:-4] for p in story)
+
+
 def test_held_out_layouts():
     rng = random.Random(99)
     pages = [html_extract.training_page(rng) for _ in range(100)]
