@@ -67,6 +67,7 @@ def _blocks(nodes: DataFrame, height: int, fanout: int) -> DataFrame:
     Rows are sorted into ranges, and the number of a tree's rows in earlier
     ranges gives each row its place, so a tree of any size is spread over tasks.
     """
+    nodes = saved(nodes, "hashed")  # sorting into ranges reads its input twice
     ranges = saved(nodes.repartitionByRange("tree", "key", "digest")
                    .withColumn("part", F.spark_partition_id()), "leaves")
     parts = Window.partitionBy("tree")

@@ -78,6 +78,25 @@ def test_classes_of_near_copies(docs, texts, group_size, monkeypatch):
     assert got == {i: (len(sets[i]), roots[i]) for i in sets}
 
 
+def test_a_large_family_opens_few_groups(spark, monkeypatch):
+    """What a family of near copies costs grows with its size, not with the square."""
+    monkeypatch.setattr(ngram_join, "GROUP_SIZE", 8)
+    opened, save = [], ngram_join.saved
+
+    def counted(df, name):
+        table = save(df, name)
+        opened.extend([table.count()] * (name == "opened"))
+        return table
+
+    monkeypatch.setattr(ngram_join, "saved", counted)
+    base = [f"w{k}" for k in range(200)]
+    family = [(i, " ".join(w if k != i else f"edit{i}" for k, w in enumerate(base))) for i in range(160)]
+    other = [(1000 + i, " ".join(f"v{i}x{k}" for k in range(50))) for i in range(40)]
+    got = ngram_join.ngram_classes(spark.createDataFrame(family + other, "doc_id long, text string"), 4, 85)
+    assert Counter(r.component_id for r in got.collect()) == Counter([0] * 160 + [i for i, _ in other])
+    assert sum(opened) <= 160
+
+
 def test_one_of_each_class_stays(spark):
     text, other, third = (" ".join(f"{c}{k}" for k in range(40)) for c in "abc")
     rows = [(1, text), (1, text), (2, text), (3, other), (3, other), (4, None), (None, text), (None, None),
@@ -162,7 +181,7 @@ def test_surrogates_are_consistent_and_distinct(spark):
     rows = [(k, f"Write to {m}, or +1 (212) 555-{k:04d}; from 10.1.2.{k % 250}.") for k, m in enumerate(mails)]
     rows += [(900, f"{mails[7]} {mails[7]}"), (901, "Mrs. Anna Smith and Mr. Jones"), (902, None), (903, ""),
              (904, "Version 2.0 of 2024."), (905, 'token = "' + "a1b2c3d4" * 5 + '"')]
-    got = {r.doc_id: r for r in pii.replace_pii(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    got = {r.doc_id: r for r in pii.replace_pii(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
     new = [got[k].text.split(" ")[2] for k in range(300)]
     assert len(set(new)) == 300 and not set(new) & {m + "," for m in mails}
     assert got[900].text.split() == [new[7].rstrip(",")] * 2
@@ -175,7 +194,7 @@ def test_repeated_rows_get_the_same_surrogates(spark):
     # Personal data below is made up for the test.
     text = "Write to ann@mail.example.com or to bob@mail.example.com today."
     rows = [(1, text), (2, text), (2, text), (2, "Ask bob@mail.example.com first.")]
-    got = pii.replace_pii(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = pii.replace_pii(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()
     once = next(r for r in got if r.doc_id == 1)
     ann, bob = re.findall(r"\S+@example\.org", once.text)
     assert ann != bob and once.text == f"Write to {ann} or to {bob} today."
@@ -183,6 +202,29 @@ def test_repeated_rows_get_the_same_surrogates(spark):
         (f"Ask {bob} first.", 1), (once.text, 2), (once.text, 2)]
 
 
+def test_surrogates_leave_no_letter_and_keep_surnames(spark):
+    # Personal data below is made up for the test.
+    rows = [(1, "田中@firma.jp", 5), (2, "山田@firma.jp", 5), (3, "Frau Müller", 5), (4, "Frau Ida Müller", 5),
+            (5, "Mr Jones", 5), (6, "Mr David Jones", 5), (7, "жанна.é@почта.рф", 5), (8, "Mr Li", 5)]
+    found = pii.replace_pii(spark.createDataFrame(rows, "doc_id long, text string, new long"), "k")
+    assert found.columns == ["doc_id", "text", "new", "n_entities"]
+    got = {r.doc_id: r.text for r in found.collect()}
+    for doc_id, text, _ in rows:
+        own = text.split("@")[0].split(" ")[-1]
+        new = got[doc_id].split("@")[0].split(" ")[-1]
+        assert all(a != b for a, b in zip(own, new) if a.isalpha()), (text, new)
+    assert got[1] != got[2] and re.fullmatch(r"\w{2}@example\.org", got[1])
+    assert got[3].split()[-1] == got[4].split()[-1] and got[5].split()[-1] == got[6].split()[-1]
+    assert re.fullmatch(r"[а-я]+\.[a-z]@example\.org", got[7])
+
+
+def test_people_of_one_surname_stay_apart(spark):
+    # Names below are made up for the test.
+    people = [f"Mr {a}{b} Jones" for a in ("Al", "Bo", "Cy", "Di") for b in ("an", "en", "in", "on", "un", "ar", "er")]
+    got = pii.replace_pii(spark.createDataFrame(list(enumerate(people)), "doc_id long, text string"), "k").collect()
+    assert len({r.text for r in got}) == len(people) and len({r.text.split()[-1] for r in got}) == 1
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
 def test_ids_match_the_tokenizers_library(spark, docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
@@ -205,6 +247,15 @@ def test_quality_classifier_tells_junk_from_prose(spark):
     assert sum(got[i] for i in range(150, 190)) <= 2
 
 
+def test_quality_scores_do_not_depend_on_row_order(spark):
+    # each text begins with the word that the one before it ends with
+    texts = [f"same {' '.join(f'w{i}x{k}' for k in range(20))} same" for i in range(60)]
+    scores = [{r.doc_id: r.quality for r in quality_classifier.quality_scores(
+        spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)).collect()}
+        for rows in (list(enumerate(texts)), list(enumerate(texts))[::-1])]
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     rows = []
@@ -232,7 +283,7 @@ def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     results = [ngram_join.ngram_classes(empty), recompression_dedup.remove_repeated_words(empty),
-               suffix_dedup.remove_repeated_bytes(empty), pii.replace_pii(empty),
+               suffix_dedup.remove_repeated_bytes(empty), pii.replace_pii(empty, "k"),
                decontaminate.find_contamination(empty, items), quality_classifier.quality_scores(empty),
                quality_rules.apply_quality_rules(empty, labels),
                toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty.join(labels, "doc_id")))]
