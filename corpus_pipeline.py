@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tempest.llm.bpe import encode_and_decode
 from tempest.llm.decontaminate import without_contamination
 from tempest.llm.ngram_join import one_of_each_class
-from tempest.llm.pii import replace_pii
+from tempest.llm.pii import replace_pii, surrogate_key
 from tempest.llm.quality_classifier import quality_scores
 from tempest.llm.storage import saved
 from tempest.sources.tables import read_table
@@ -37,7 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data and secrets."""
-    hidden = replace_pii(docs).drop("n_entities")
+    hidden = replace_pii(docs, surrogate_key()).drop("n_entities")
     if "n_chars" in docs.columns:
         hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return hidden
