@@ -141,23 +141,25 @@ def _dealt(sets: DataFrame, which: int) -> DataFrame:
 
 
 def _qualifying(tokens: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a set and another group (``home``) whose token union covers enough of the set.
+    """Pairs of a set and a larger group (``home``) whose token union covers enough of the set.
 
-    ``tokens`` are the sets' tokens with ``tested``; ``homes`` gives each set's own group.
+    ``tokens`` are the sets' tokens with ``tested``; ``homes`` gives each set's own
+    group and its size. Of two linked sets in different groups, the one in the
+    smaller group finds the other, so a large family doesn't look for its stragglers.
     A group that qualifies has one of any tokens that are more than a partner
     can lack, so only each set's tokens in the fewest groups look for groups.
     All tested tokens then give the bound.
     """
-    matrix = tokens.join(homes.select("doc_id", "home"), "doc_id").select("token", "home").distinct()
+    matrix = tokens.join(homes.select("doc_id", "size", "home"), "doc_id").select("token", "size", "home").distinct()
     tested = tokens.filter("tested").select("doc_id", "token")
     sets = homes.join(tested.groupBy("doc_id").agg(F.count("*").alias("n_tested")), "doc_id")
     rarest = Window.partitionBy("doc_id").orderBy("n_homes", "token")
     candidates = (
         tested.join(matrix.groupBy("token").agg(F.count("*").alias("n_homes")), "token")
         .withColumn("place", F.row_number().over(rarest))
-        .join(sets.select("doc_id", "n_shingles", F.col("home").alias("own")), "doc_id")
+        .join(sets.select("doc_id", "n_shingles", F.struct("size", "home").alias("own")), "doc_id")
         .filter((F.col("place") <= _missing(percent) + 1) & (F.col("n_homes") > 1))
-        .join(matrix, "token").filter("home <> own").select("doc_id", "home").distinct())
+        .join(matrix, "token").filter(F.struct("size", "home") > F.col("own")).select("doc_id", "home").distinct())
     return (candidates.join(tested, "doc_id").join(matrix, ["token", "home"])
             .groupBy("doc_id", "home").agg(F.count("*").alias("n_bound"))
             .join(sets.select("doc_id", "n_shingles", "n_tested"), "doc_id")
@@ -281,15 +283,18 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 80,
     inside = [compared(homes.filter("n > 1").select("home", F.lit(True).alias("member"), "doc_id"))
               for homes in dealt]
     family = components(inside[0].union(inside[1])).select(F.col("node").alias("doc_id"), "root")
-    # Each family is then one group; a set without links stays in the group it was compared in.
+    # A large family is then one group; other sets stay in the group they were compared in.
+    large = family.groupBy("root").agg(F.count("*").alias("n")).filter(F.col("n") >= GROUP_SIZE // 4).select("root")
     home = F.when(F.col("root").isNull(), F.col("home")).otherwise(F.xxhash64("root"))
-    homes = saved(texts.select("doc_id", "n_shingles").join(dealt[0], "doc_id").join(family, "doc_id", "left")
+    homes = saved(texts.select("doc_id", "n_shingles").join(dealt[0].select("doc_id", "home"), "doc_id")
+                  .join(family.join(large, "root"), "doc_id", "left")
                   .select("doc_id", "n_shingles", home.alias("home")), "homes")
+    homes = homes.join(homes.groupBy("home").agg(F.count("*").alias("size")), "home")
     tokens = saved(_tokens(texts, width, percent, fold, GROUP_SHARE, "doc_id")
                    .withColumnRenamed("owner", "doc_id"), "tokens")
     opened = saved(_qualifying(tokens, homes, percent), "opened")
-    sizes = homes.groupBy("home").agg(F.expr(f"(count(*) + {GROUP_SIZE - 1}) div {GROUP_SIZE}").alias("parts"))
-    wanted = sizes.join(opened.select("home").distinct(), "home")
+    wanted = (homes.select("home", F.expr(f"(size + {GROUP_SIZE - 1}) div {GROUP_SIZE}").alias("parts")).distinct()
+              .join(opened.select("home").distinct(), "home"))
     visits = (
         opened.join(wanted, "home").select(
             "home", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("member"),
