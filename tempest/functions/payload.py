@@ -68,13 +68,16 @@ def json_path(path: str) -> str:
 def parse_payload(raw_json: str = "raw_json") -> Column:
     """VARIANT of a body that is one JSON object, else NULL (bad JSON, HTML, arrays).
 
-    The parser stops after the first value, so the body is read as the only
-    item of an array: text after the closing brace then breaks the array or
-    makes a second item.
+    The parser stops after the first value, so the body is read as the first
+    of two items in an array, before its own hash. Text after the closing brace
+    breaks the array, makes more items or leaves the hash out.
     """
     text = F.col(raw_json)
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    only = F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0]
+    mark = F.xxhash64(text)
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))),
+                              "$", "array<variant>")
+    only = F.transform(F.array(items), lambda found: F.when(
+        (F.size(found) == 2) & F.try_variant_get(F.get(found, 1), "$", "bigint").eqNullSafe(mark), F.get(found, 0)))[0]
     return F.when(text.rlike(r"^\s*\{(?s:.*)\}\s*$"), only)
 
 
@@ -213,8 +216,10 @@ def reject_reason(v: Column, nodes: Column, types: Column) -> Column:
     idx = {name: i for i, (name, _, _) in enumerate(FIELDS)}
     n = lambda name: node_at(nodes, idx[name])
     t = lambda name: types[idx[name]]
-    dt_value = F.when(t("observed_at").isin("i", "n"), F.try_variant_get(n("observed_at"), "$", "double"))
-    beyond = F.coalesce(~dt_value.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.lit(False))
+    # Integers beyond 64 bits are stored as decimals without places, and beyond 38 digits as doubles.
+    dt_value = F.try_variant_get(n("observed_at"), "$", "double")
+    whole = (t("observed_at") == "i") | (t("observed_at") == "n") & (
+        F.schema_of_variant(n("observed_at")).endswith(",0)") | (F.abs(dt_value) >= 1e38))
     name_text = F.col("city")
     bad_type = F.lit(False)
     for i, (col, _, _) in enumerate(FIELDS):
@@ -224,8 +229,8 @@ def reject_reason(v: Column, nodes: Column, types: Column) -> Column:
     for i in INT_INDEXES:
         out_of_range = out_of_range | int_out_of_range(node_at(nodes, i), types[i], F.col(f"_r{i}"))
     return (F.when(v.isNull(), F.lit("bad_json"))
-            .when(beyond, F.lit("bad_time"))
-            .when(n("observed_at").isNull() | (t("observed_at") != "i"), F.lit("missing_time"))
+            .when(~F.coalesce(whole, F.lit(False)), F.lit("missing_time"))
+            .when(dt_value > MAX_EPOCH_SECONDS, F.lit("bad_time"))
             .when(n("city").isNull() | (t("city") == "z")
                   | (F.coalesce(F.trim(name_text), F.lit("x")) == ""), F.lit("missing_city"))
             .when(F.length(F.rtrim(name_text)) > 50, F.lit("city_too_long"))

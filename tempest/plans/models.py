@@ -14,6 +14,7 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,9 @@ def late_trip_model(trips: DataFrame, readings: DataFrame, split_at=DEFAULT_SPLI
     24-hour circle.
 
     Route late rates were tried as target encodings and left out: on
-    held-out trips they fitted noise and lowered the ranking quality.
+    held-out trips they fitted noise and lowered the ranking quality. A model
+    fitted to the earlier training trips must rank the later ones better than
+    chance, or every trip gets the plain late rate.
     """
     features = _materialised_features(trips, readings)
     train, test = _split(features, split_at)
@@ -81,12 +84,29 @@ def late_trip_model(trips: DataFrame, readings: DataFrame, split_at=DEFAULT_SPLI
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)])
-    model = pipeline.fit(train)
+    if not _ranks_better_than_chance(pipeline, train):
+        rate = train.agg(F.avg("label")).first()[0]
+        return test.select("trip_id", F.lit(0.5 if rate is None else rate).alias("late_probability"))
     from pyspark.ml.functions import vector_to_array
-    return model.transform(test).select(
+    return pipeline.fit(train).transform(test).select(
         "trip_id", vector_to_array("probability")[1].alias("late_probability"))
 
 
+def _ranks_better_than_chance(pipeline: Pipeline, train: DataFrame, fitted_share: float = 0.7) -> bool:
+    """Whether the area under the ROC curve on the last training trips beats 0.5 by two standard errors."""
+    at = F.unix_micros(F.col("departure_time").cast("timestamp"))
+    split = train.select(F.percentile_approx(at, fitted_share)).first()[0]
+    if split is None:
+        return False
+    early, late = train.where(at <= split), train.where(at > split)
+    counts = [df.agg(F.count_if(F.col("label") == v).alias("n")).first().n for df in (early, late) for v in (1.0, 0.0)]
+    if not all(counts):
+        return False
+    area = BinaryClassificationEvaluator(labelCol="label").evaluate(pipeline.fit(early).transform(late))
+    late_trips, others = counts[2:]
+    return area - 0.5 > 2 * math.sqrt((late_trips + others + 1) / (12 * late_trips * others))
+
+
 def late_trip_model_from_tables(spark, folder):
     return late_trip_model(read_table(spark, folder, "trips"), read_table(spark, folder, "weather_readings"))
 

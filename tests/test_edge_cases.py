@@ -132,7 +132,10 @@ def test_broken_payloads_get_one_reason_each(spark):
         "tail": (good + " xyz", "bad_json"),
         "two": (good + good, "bad_json"),
         "list": (good + ", " + good, "bad_json"),
-        "early": ('{"name": "Lagos", "dt": -99999999999999}', "bad_time"),
+        "early": ('{"name": "Lagos", "dt": -99999999999999}', "bad_type"),
+        "early, no city": ('{"dt": -99999999999999}', "missing_city"),
+        "closed early": ('{"name":"Lagos","dt":1700000000}] x}', "bad_json"),
+        "large fraction": ('{"name": "Lagos", "dt": 99999999999999.5}', "missing_time"),
         "huge": ('{"name": "Lagos", "dt": 99999999999999999999999}', "bad_time"),
         "fraction": ('{"name": "Lagos", "dt": 1.5}', "missing_time"),
         "nan": (good.replace("1000", '"NaN"'), "bad_type"),
