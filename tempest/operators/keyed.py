@@ -23,11 +23,15 @@ def upsert_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  values: Sequence[str]) -> DataFrame:
-    """One row per key: the one with the least ``order`` tuple (first write wins)."""
+                  values: Sequence[str], count_as: str | None = None) -> DataFrame:
+    """One row per key: the one with the least ``order`` tuple (first write wins).
+
+    ``count_as`` names a column for the number of rows of the key.
+    """
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values if c not in order])
-    return (rows.groupBy(*keys).agg(F.min(packed).alias("_w"))
-            .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values]))
+    counted = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    return (rows.groupBy(*keys).agg(F.min(packed).alias("_w"), *counted)
+            .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values], *([count_as] if count_as else [])))
 
 
 def insert_if_absent(stored_keys: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -139,15 +139,16 @@ def load_candidates(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
     return accepted_rows(with_parsed(staged), extra)
 
 
-def new_readings(stored: DataFrame, candidates: DataFrame, load_time) -> DataFrame:
+def new_readings(stored: DataFrame, candidates: DataFrame, load_time, count_as: str | None = None) -> DataFrame:
     """Rows to append: one per candidate key not stored yet, without ids.
 
     The first candidate per key wins (earliest ``updated_at``, then smallest
-    ``doc_id``); keys already stored are removed by an anti join.
+    ``doc_id``); keys already stored are removed by an anti join. ``count_as``
+    names a column for the number of candidates of the key.
     """
     keys = ["city", "observed_at"]
     first = first_per_key(candidates, keys, ["updated_at", "doc_id"],
-                          ["updated_at", "doc_id", *[c for c in FIELD_NAMES if c not in keys]])
+                          ["updated_at", "doc_id", *[c for c in FIELD_NAMES if c not in keys]], count_as)
     stored_keys = stored.where(F.col("city").isNotNull() & F.col("observed_at").isNotNull())
     fresh = insert_if_absent(stored_keys, first, keys)
     return fresh.withColumn("ingested_at", ntz_literal(load_time))

@@ -1,13 +1,14 @@
 """The scheduled run: fetch, stage, load, with one retry on failure.
 
 Tables live under one folder: ``weather_raw`` (append-only landed rows),
-``weather_readings`` (typed readings), ``rejects``, ``loaded_files``. A run
-appends what it fetched to the raw table first, so the fetch never repeats,
-then loads the raw files that no load has finished yet:
-new keys are appended to the readings table, rejected documents are
-written with their reason. Because the load recomputes "new keys" against
-the table as it is, a rerun after a failure completes the work without
-duplicating any reading.
+``weather_readings`` (typed readings), ``rejects``. A run appends what it
+fetched to the raw table first, so the fetch never repeats, then loads what no
+load has finished yet: the raw table is read as a stream that stops when it has
+caught up, and the stream's checkpoint, ``load_progress``, remembers how far
+loads have come. New keys are appended to the readings table, rejected
+documents are written with their reason. Because the load recomputes "new
+keys" against the table as it is, a rerun after a failure completes the work
+without duplicating any reading.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ import hashlib
 import time
 from collections.abc import Callable
 from typing import TypeVar
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tempest.plans import ingest
@@ -28,6 +28,7 @@ from tempest.session import checkpoint_dir, scratch_path
 from tempest.sources.tables import path_exists, read_table, table_path
 
 T = TypeVar("T")
+READING_KEY = ["city", "observed_at"]
 
 
 def _append(df: DataFrame, path: str) -> None:
@@ -35,12 +36,12 @@ def _append(df: DataFrame, path: str) -> None:
 
 
 def _append_readings(rows: DataFrame, stored: DataFrame, path: str) -> None:
-    """Append new rows to the readings table at ``path`` that they were computed from.
+    """Append new rows to the readings table at ``path``.
 
-    They are materialised first. Files are sorted by city and time, so Parquet
-    min/max statistics let city and time filters skip row groups.
+    Files are sorted by city and time, so Parquet min/max statistics let city
+    and time filters skip row groups.
     """
-    rows = rows.select(*READING_COLUMNS).checkpoint(eager=True)
+    rows = rows.select(*READING_COLUMNS)
     if "month" in stored.columns:
         (rows.withColumn("month", F.trunc(F.to_date("observed_at"), "month"))
          .hint("rebalance", "month").sortWithinPartitions("city", "observed_at")
@@ -49,56 +50,89 @@ def _append_readings(rows: DataFrame, stored: DataFrame, path: str) -> None:
         _append(rows.sortWithinPartitions("city", "observed_at"), path)
 
 
-def _landed_since_last_load(spark: SparkSession, folder: str, replay: bool) -> tuple[DataFrame, list[str]]:
-    """Rows in files of the raw table that no finished load has read, and those files."""
-    raw = read_table(spark, folder, "weather_raw")
-    files, log = raw.inputFiles(), table_path(folder, "loaded_files")
-    if replay or not path_exists(spark, log):
-        return raw, files
-    done = {row.file for row in spark.read.parquet(log).select("file").distinct().collect()}
-    files = [file for file in files if file not in done]
-    if not files:
-        return raw.limit(0), files
-    return spark.read.schema(raw.schema).parquet(*[unquote(file) for file in files]), files
+COUNTS = ["documents_scanned", "rejected", "inserted", "already_present", "superseded"]
+
+
+def load_documents(raw: DataFrame, stored: DataFrame, load_time: _dt.datetime,
+                   append: Callable[[DataFrame], None], reject: Callable[[DataFrame], None]) -> dict:
+    """Stage and load landed rows; returns how many documents met which end.
+
+    ``append`` gets the new readings, with ids, and ``reject`` the refused
+    documents with their reason. The counts are taken while rows are written,
+    so no table is read again for them: documents whose key was stored are those
+    that were neither refused nor counted under a new key.
+    """
+    checkpoint_dir(raw.sparkSession)
+    scanned, added = Observation(), Observation()
+    parsed = ingest.with_parsed(ingest.stage_raw_latest(raw)).observe(
+        scanned, F.count(F.lit(1)).alias("documents_scanned"),
+        F.count("reject_reason").alias("rejected")).checkpoint(eager=True)
+    fresh = ingest.new_readings(stored, ingest.accepted_rows(parsed), load_time, count_as="documents").observe(
+        added, F.count(F.lit(1)).alias("inserted"), F.coalesce(F.sum("documents"), F.lit(0)).alias("documents")
+    ).checkpoint(eager=True)
+    append(ingest.with_new_ids(stored, fresh))
+    reject(ingest.keep_rows(parsed, F.col("reject_reason").isNotNull())
+           .select("doc_id", "updated_at", "raw_json", "reject_reason",
+                   F.lit(load_time).cast("timestamp_ntz").alias("load_time")))
+    counts = scanned.get | added.get
+    under_new_keys = counts.pop("documents")
+    return counts | {"already_present": counts["documents_scanned"] - counts["rejected"] - under_new_keys,
+                     "superseded": under_new_keys - counts["inserted"]}
+
+
+def _log_rejects(rejects: DataFrame, path: str) -> None:
+    """Append the rejects that this load is the first to see."""
+    spark = rejects.sparkSession
+    if path_exists(spark, path):
+        seen = spark.read.parquet(path).select("doc_id", "updated_at")
+        rejects = rejects.join(seen, ["doc_id", "updated_at"], "left_anti").checkpoint()
+    _append(rejects, path)
 
 
 def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime, replay: bool = False) -> dict:
     """Load what landed in the folder's raw table since the last load into its readings table.
 
-    The table ``loaded_files`` lists the raw files that loads have finished,
-    so it is as long as Spark's own file listing, and files of a load that
-    broke off are read again. ``replay`` reads the whole raw table. Returns
-    the counts.
+    A load that broke off is taken up again with the same rows. ``replay`` reads
+    the whole raw table and leaves the progress as it is. Returns the counts.
     """
-    checkpoint_dir(spark)
-    raw, files = _landed_since_last_load(spark, folder, replay)
     readings_path = table_path(folder, "weather_readings")
     if not path_exists(spark, readings_path):
         spark.createDataFrame([], WEATHER_READINGS).write.mode("errorifexists").parquet(readings_path)
-    stored = read_table(spark, folder, "weather_readings")
-    # Parse the staged documents once; the report, the new rows and the
-    # rejects all read this copy.
-    parsed = ingest.with_parsed(ingest.stage_raw_latest(raw)).persist()
-    try:
-        report = ingest.report_from_parsed(stored, parsed).first().asDict()
-        fresh = ingest.new_readings(stored, ingest.accepted_rows(parsed), load_time)
-        rows = ingest.with_new_ids(stored, fresh)
-        _append_readings(rows, stored, readings_path)
-        rejects = (ingest.keep_rows(parsed, F.col("reject_reason").isNotNull())
-                   .select("doc_id", "updated_at", "raw_json", "reject_reason")
-                   .withColumn("load_time", F.lit(load_time).cast("timestamp_ntz")))
-        # The rejects table is a log: each load appends the rejects it is the first to see.
-        path = table_path(folder, "rejects")
-        if path_exists(spark, path):
-            rejects = rejects.join(spark.read.parquet(path).select("doc_id", "updated_at"),
-                                   ["doc_id", "updated_at"], "left_anti").checkpoint()
-        rejects.write.mode("append").parquet(path)
-        if files:
-            (spark.createDataFrame([(file, load_time) for file in files], "file string, load_time timestamp_ntz")
-             .coalesce(1).write.mode("append").parquet(table_path(folder, "loaded_files")))
-    finally:
-        parsed.unpersist()
-    return report
+    total = dict.fromkeys(COUNTS, 0)
+
+    def load(raw: DataFrame, _: int = 0) -> None:
+        stored = read_table(raw.sparkSession, folder, "weather_readings")
+        counts = load_documents(raw, stored, load_time, lambda rows: _append_readings(rows, stored, readings_path),
+                                lambda rows: _log_rejects(rows, table_path(folder, "rejects")))
+        total.update({name: total[name] + counts[name] for name in COUNTS})
+
+    if replay:
+        load(read_table(spark, folder, "weather_raw"))
+        return total
+    # As a pattern, the path may name a folder or a single file.
+    landed = spark.readStream.schema(WEATHER_RAW).parquet(f"{table_path(folder, 'weather_raw')}*")
+    (landed.writeStream.foreachBatch(load).option("checkpointLocation", f"{folder.rstrip('/')}/load_progress")
+     .trigger(availableNow=True).start().awaitTermination())
+    return total
+
+
+def create_readings_table(readings: DataFrame, name: str, buckets: int) -> None:
+    """Save readings as the catalog table ``name``, in buckets by city and time.
+
+    Loads into such a table find stored keys where they lie: only the new rows
+    are shuffled. A bucket should stay within what one task can read.
+    """
+    (readings.select(*READING_COLUMNS).repartition(buckets, *READING_KEY).write
+     .bucketBy(buckets, *READING_KEY).sortBy(*READING_KEY).format("parquet").saveAsTable(name))
+
+
+def load_readings_table(raw: DataFrame, name: str, load_time: _dt.datetime, rejects_path: str) -> dict:
+    """Load landed rows into a table of ``create_readings_table``; returns the counts."""
+    spark = raw.sparkSession
+    stored = spark.table(name)
+    return load_documents(raw, stored, load_time,
+                          lambda rows: rows.repartition(*READING_KEY).write.insertInto(name),
+                          lambda rows: _log_rejects(rows, rejects_path))
 
 
 def backfill_from_rejects(spark: SparkSession, folder: str, rejects_out: str,
@@ -119,7 +153,7 @@ def backfill_from_rejects(spark: SparkSession, folder: str, rejects_out: str,
     parsed = ingest.with_parsed(staged).checkpoint(eager=True)
     report = ingest.report_from_parsed(stored, parsed).first().asDict()
     report["still_rejected"] = report.pop("rejected")
-    fresh = ingest.new_readings(stored, ingest.accepted_rows(parsed), load_time)
+    fresh = ingest.new_readings(stored, ingest.accepted_rows(parsed), load_time).checkpoint(eager=True)
     _append_readings(ingest.with_new_ids(stored, fresh), stored, table_path(folder, "weather_readings"))
     (parsed.where("reject_reason IS NOT NULL")
      .select("doc_id", "raw_json", "updated_at", "reject_reason",
@@ -147,7 +181,8 @@ def scheduled_run(spark: SparkSession, folder: str, landed: DataFrame, run_time:
     """
     checkpoint_dir(spark)
     fetched = _retried(lambda: landed.checkpoint(eager=True), retries, retry_delay_seconds)
-    _append(fetched, table_path(folder, "weather_raw"))
+    # A row that a broken append has written already is the same document again, which staging removes.
+    _retried(lambda: _append(fetched, table_path(folder, "weather_raw")), retries, retry_delay_seconds)
     return _retried(lambda: load_folder(spark, folder, run_time), retries, retry_delay_seconds)
 
 
@@ -165,9 +200,8 @@ def scheduled_weather_run_from_tables(spark: SparkSession, folder: str,
     landed = replay_fetch(read_table(spark, folder, "cities"), read_table(spark, work, "weather_raw"),
                           run_time).checkpoint(eager=True)
     report = scheduled_run(spark, work, landed, run_time, retry_delay_seconds=0)
-    cols = ["documents_scanned", "rejected", "inserted", "already_present", "superseded"]
-    return spark.createDataFrame([tuple(int(report[c]) for c in cols)],
-                                 ", ".join(f"{c} bigint" for c in cols))
+    return spark.createDataFrame([tuple(int(report[c]) for c in COUNTS)],
+                                 ", ".join(f"{c} bigint" for c in COUNTS))
 
 
 def stage_into(spark: SparkSession, staged_path: str, landed: DataFrame) -> dict:

@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tempest.plans import ingest, pipeline
@@ -141,3 +142,53 @@ def test_a_load_reads_only_what_no_load_has_finished(spark):
     assert (report["documents_scanned"], report["inserted"]) == (1, 1)
     assert pipeline.load_folder(spark, folder, t0, replay=True)["already_present"] == 2
     assert read_table(spark, folder, "weather_readings").count() == 2
+
+
+def test_a_broken_load_is_taken_up_again(spark, monkeypatch):
+    t0 = dt.datetime(2025, 11, 1, 12)
+    folder = _tmp(spark, "broken")
+    spark.createDataFrame([("Lagos_1761998400", _body(1), t0), ("Lome_1", "{", t0)], WEATHER_RAW) \
+        .write.parquet(f"{folder}/weather_raw.parquet")
+    log = pipeline._log_rejects
+    monkeypatch.setattr(pipeline, "_log_rejects", lambda *_: 1 / 0)
+    with pytest.raises(Exception):
+        pipeline.load_folder(spark, folder, t0)
+    monkeypatch.setattr(pipeline, "_log_rejects", log)
+    # the reading was appended before the load broke; its document is read again and found present
+    assert pipeline.load_folder(spark, folder, t0) == {
+        "documents_scanned": 2, "rejected": 1, "inserted": 0, "already_present": 1, "superseded": 0}
+    assert pipeline.load_folder(spark, folder, t0)["documents_scanned"] == 0
+
+
+def test_counts_of_a_load_equal_the_report(spark, sf_tiny):
+    folder = _tmp(spark, "counts")
+    for name in ("weather_raw", "weather_readings"):
+        read_table(spark, sf_tiny, name).write.parquet(f"{folder}/{name}.parquet")
+    expected = ingest.load_run_report_from_tables(spark, sf_tiny).first().asDict()
+    assert pipeline.load_folder(spark, folder, dt.datetime(2025, 12, 1)) == expected
+
+
+def test_a_bucketed_table_loads_without_moving_stored_readings(spark, sf_tiny, monkeypatch):
+    stored, raw = read_table(spark, sf_tiny, "weather_readings"), read_table(spark, sf_tiny, "weather_raw")
+    name = f"readings_{uuid.uuid4().hex[:8]}"
+    pipeline.create_readings_table(stored, name, 8)
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        candidates = ingest.load_candidates(ingest.stage_raw_latest(raw))
+        plan = ingest.new_readings(spark.table(name), candidates, dt.datetime(2025, 12, 1)) \
+            ._jdf.queryExecution().executedPlan().toString()
+        side = plan[plan.index("LeftAnti"):]
+        scan = [line for line in side.splitlines() if "FileScan" in line and "Bucketed: true" in line]
+        assert len(scan) == 1
+        above = side[:side.index(scan[0])].splitlines()
+        depth = lambda line: len(line) - len(line.lstrip(" :+-*"))
+        branch = next(i for i in range(len(above) - 1, -1, -1) if depth(above[i]) <= depth(above[1]))
+        assert not any("Exchange" in line for line in above[branch:])
+        pipeline.load_readings_table(raw, name, dt.datetime(2025, 12, 1), _tmp(spark, "rejects"))
+        again = pipeline.load_readings_table(raw, name, dt.datetime(2025, 12, 2), _tmp(spark, "rejects"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    columns = [c for c in ingest.READING_COLUMNS if c != "id"]
+    expected = ingest.load_readings(stored, raw, dt.datetime(2025, 12, 1)).select(*columns)
+    got = spark.table(name).select(*columns)
+    assert again["inserted"] == 0 and got.exceptAll(expected).isEmpty() and got.count() == expected.count()
