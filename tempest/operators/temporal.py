@@ -183,3 +183,40 @@ def last_value(df: DataFrame, key: str, time: str, value: Column, out: str,
     return (within.join(carry, [key, "_b"], "left")
             .withColumn(out, F.coalesce(F.col("_in"), F.col("_carry")).cast(v_type))
             .drop("_b", "_v", "_in", "_carry"))
+
+
+def running_totals(left: DataFrame, events: DataFrame, left_on: tuple[Column, Column],
+                   events_on: tuple[Column, Column], totals: Mapping[str, tuple[str, Column]],
+                   inclusive: bool = True, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Add to each left row what the events of its key add up to by its time.
+
+    ``totals`` maps a new column to ``("sum" or "max", value)``. Events at the
+    very time of a left row count when ``inclusive``. A NULL key or time
+    matches nothing, and rows without events get NULL. Like the as-of join, this
+    is one window pass for each (key, time bucket), and every bucket starts from
+    the totals of all earlier ones, so a hot key is split by time.
+    """
+    reduce = {name: {"sum": F.sum, "max": F.max}[how](name) for name, (how, _) in totals.items()}
+    row = F.struct(*left.columns)
+    keyed = left.select(left_on[0].alias("_k"), left_on[1].alias("_t"), row.alias("_l"))
+    matchable = F.col("_k").isNotNull() & F.col("_t").isNotNull()
+    bucket = _bucket(F.col("_t"), bucket_seconds).alias("_b")
+    rows = keyed.where(matchable).select("*", bucket, F.lit(1 if inclusive else -1).alias("_o"))
+    happened = (events.select(events_on[0].alias("_k"), events_on[1].alias("_t"),
+                              *[value.alias(name) for name, (_, value) in totals.items()])
+                .where(matchable).select("*", bucket, F.lit(0).alias("_o")))
+    need = rows.select("_k", "_b", F.lit(True).alias("_need")).distinct()
+    per_bucket = happened.groupBy("_k", "_b").agg(*[total.alias(name) for name, total in reduce.items()])
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = (per_bucket.join(need, ["_k", "_b"], "full")
+              .select("_k", "_b", "_need", F.lit(-2).alias("_o"),
+                      *[total.over(earlier).alias(name) for name, total in reduce.items()])
+              .where("_need").drop("_need"))
+    so_far = (Window.partitionBy("_k", "_b").orderBy(F.col("_t").asc_nulls_first(), "_o")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    met = (rows.unionByName(happened.join(need.drop("_need"), ["_k", "_b"], "left_semi"), allowMissingColumns=True)
+           .unionByName(before, allowMissingColumns=True)
+           .select("_l", *[total.over(so_far).alias(name) for name, total in reduce.items()])
+           .where("_l IS NOT NULL"))
+    return (met.unionByName(keyed.where(~matchable).select("_l"), allowMissingColumns=True)
+            .select("_l.*", *totals))
