@@ -21,14 +21,15 @@ import inspect
 import json
 import os
 
-from tempest.plans import impact, ingest, logistics, models, monitoring, pipeline, reports
+from tempest.plans import (impact, ingest, logistics, models, monitoring, pipeline, planning, repair,
+                           reports, summary)
 from tempest.session import build_session
 from tempest.sources.fetch import HttpTransport, fetch_observations
 from tempest.sources.tables import read_table
 
 REPORTS = {
     name[: -len("_from_tables")]: getattr(module, name)
-    for module in (reports, logistics, impact, monitoring, models, ingest)
+    for module in (reports, logistics, impact, planning, monitoring, models, ingest, summary, repair)
     for name in dir(module)
     if name.endswith("_from_tables")
 }

@@ -16,12 +16,14 @@ DataFrame plan; the ``run_*`` jobs add the writes.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempest.functions.payload import (FIELD_NAMES, INT_INDEXES, nodes_column, parse_payload,
-                                      reject_reason, rounded_columns, types_column, value_columns)
+from tempest.functions.payload import (FIELD_NAMES, INT_INDEXES, field_value, node, nodes_column,
+                                      parse_payload, reject_reason, rounded_columns, type_code,
+                                      types_column, value_columns)
 from tempest.functions.time import (DEFAULT_AS_OF, floor_time, ntz_literal, trailing_cutoff)
 from tempest.operators.keyed import assign_ids, first_per_key, insert_if_absent, upsert_latest
 from tempest.schemas import READING_COLUMNS
@@ -60,9 +62,11 @@ FROM weather_raw GROUP BY doc_id
 """
 
 
-def with_parsed(docs: DataFrame) -> DataFrame:
+def with_parsed(docs: DataFrame, more: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
     """Add the 17 flattened fields, ``_object`` and ``reject_reason``.
 
+    ``more`` lists further fields as column, path and kind; they don't count for the reason.
+
     Built as stacked projections (body, then each field's node, then its
     type, then values and the reason) so every path lookup runs once per
     row and each generated method stays small enough to compile.
@@ -71,7 +75,9 @@ def with_parsed(docs: DataFrame) -> DataFrame:
               .withColumn("_s", nodes_column(F.col("_v"))))
     typed = parsed.withColumn("_t", types_column(F.col("_s")))
     rounded = typed.select("*", *rounded_columns(F.col("_s"), F.col("_t")))
-    valued = rounded.select("*", *value_columns(F.col("_s"), F.col("_t")))
+    valued = rounded.select("*", *value_columns(F.col("_s"), F.col("_t")), *[
+        field_value(node(F.col("_v"), path), type_code(node(F.col("_v"), path)), kind).alias(name)
+        for name, path, kind in more])
     return (valued.withColumn("reject_reason",
                               reject_reason(F.col("_v"), F.col("_s"), F.col("_t")))
             .withColumn("_object", F.col("_v").isNotNull())

@@ -14,6 +14,7 @@ without a network.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import time
 import urllib.error
 import urllib.parse
@@ -54,10 +55,18 @@ class HttpTransport:
 
 
 def _json_string(text: str) -> str:
-    import json
     return json.dumps(text)
 
 
+def _refused(body: str) -> bool:
+    """Whether the service asks for fewer calls (status 429)."""
+    try:
+        answer = json.loads(body)
+    except ValueError:
+        return False
+    return isinstance(answer, dict) and str(answer.get("cod")) == "429"
+
+
 def land_responses(responses: DataFrame, fetched_at: _dt.datetime | None = None) -> DataFrame:
     """(requested_name, body[, fetched_at]) to landed rows ``doc_id, raw_json, updated_at``."""
     dt = F.try_variant_get(F.try_parse_json("body"), "$.dt", "bigint")
@@ -69,9 +78,13 @@ def land_responses(responses: DataFrame, fetched_at: _dt.datetime | None = None)
 
 
 def fetch_observations(cities: DataFrame, transport: Transport, fetched_at: _dt.datetime,
-                       calls_per_minute: float = 60.0, partitions: int = 4) -> DataFrame:
+                       calls_per_minute: float = 60.0, partitions: int = 4, retries: int = 3) -> DataFrame:
     """One request per active city, on the executors; returns landed rows.
 
+    A request that the service refuses for too many calls is repeated up to
+    ``retries`` times, after twice the pause each time. Repeats count towards the
+    call budget, and the last answer is landed whatever it is.
+
     The result must be written before anything else reads it, or each Spark
     action would call the service again.
     """
@@ -81,11 +94,15 @@ def fetch_observations(cities: DataFrame, transport: Transport, fetched_at: _dt.
         for pdf in batches:
             bodies = []
             for name in pdf["name"]:
-                start = time.monotonic()
-                bodies.append(transport(name))
-                pause = per_partition_gap - (time.monotonic() - start)
-                if pause > 0:
-                    time.sleep(pause)
+                for attempt in range(retries + 1):
+                    start = time.monotonic()
+                    body = transport(name)
+                    again = attempt < retries and _refused(body)
+                    pause = per_partition_gap * 2 ** (attempt + 1 if again else 0) - (time.monotonic() - start)
+                    time.sleep(max(0, pause))
+                    if not again:
+                        break
+                bodies.append(body)
             yield pd.DataFrame({"requested_name": pdf["name"], "body": bodies})
 
     names = cities.where(F.col("active")).select("name").repartition(partitions)

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 import io
 import json
 import urllib.error
@@ -36,3 +37,22 @@ def test_error_answers_are_landed_as_sent(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert HttpTransport("http://weather.invalid", "made-up-key")("Nowhere") == body
+
+
+def test_a_refused_request_is_repeated_within_the_budget(spark):
+    calls = spark.sparkContext.accumulator(0)
+    asked = {}
+
+    def busy(name):
+        # A made-up service that refuses every city twice.
+        calls.add(1)
+        asked[name] = asked.get(name, 0) + 1
+        return '{"cod": 429, "message": "slow down"}' if asked[name] < 3 else '{"dt": 5, "name": "%s"}' % name
+
+    cities = spark.createDataFrame([(1, "Lagos", True), (2, "Accra", True)], "city_id long, name string, active boolean")
+    started = time.monotonic()
+    rows = fetch_observations(cities, busy, dt.datetime(2025, 12, 1), calls_per_minute=600, partitions=1).collect()
+    assert sorted(r.doc_id for r in rows) == ["Accra_5", "Lagos_5"]
+    assert calls.value == 6 and time.monotonic() - started >= 6 * 0.1
+    rows = fetch_observations(cities, lambda name: '{"cod": "429"}', dt.datetime(2025, 12, 1), 6000, 1, 1).collect()
+    assert {r.raw_json for r in rows} == {'{"cod": "429"}'}
