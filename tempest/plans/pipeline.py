@@ -246,6 +246,16 @@ def staged_view(spark: SparkSession, staged_path: str, keep_day: bool = False) -
     return ingest.upsert_latest(log, keys, ["updated_at", "raw_json"], ["raw_json", "updated_at"])
 
 
+def compact_staged(spark: SparkSession, staged_path: str, out: str) -> None:
+    """Write the staged table to the new folder ``out`` without outdated versions.
+
+    The new table has one file or few for each day instead of one for each run.
+    It replaces the old one for readers and for ``stage_into``; nothing is deleted.
+    """
+    (staged_view(spark, staged_path, keep_day=True).hint("rebalance", "obs_day")
+     .write.mode("errorifexists").partitionBy("obs_day").parquet(out))
+
+
 def archive_old_rows(spark: SparkSession, table: str, archive: str, live_out: str,
                      time_col: str, as_of, retention_days: int) -> int:
     """Move rows older than the retention cut-off out of ``table``.

@@ -34,6 +34,11 @@ def test_stage_into_counts_inserted_and_modified(spark):
                       "Lome_1761998400": _body(4)}
     assert pipeline.stage_into(spark, path, later) == {"inserted": 0, "modified": 0}
 
+    compacted = _tmp(spark, "compacted")
+    pipeline.compact_staged(spark, path, compacted)
+    assert {r.doc_id: r.raw_json for r in spark.read.parquet(compacted).collect()} == staged
+    assert pipeline.stage_into(spark, compacted, later) == {"inserted": 0, "modified": 0}
+
 
 def test_archive_moves_old_rows_once(spark, sf_tiny):
     table, archive = _tmp(spark, "live"), _tmp(spark, "archive")

@@ -11,7 +11,8 @@ from tempest.operators.keyed import first_per_key
 from tempest.plans import ingest
 from tempest.schemas import WEATHER_RAW
 from tempest.session import scratch_path
-from tempest.streaming import state
+from tempest.sources.tables import read_table
+from tempest.streaming import state, warnings
 
 START = dt.datetime(2025, 11, 1)
 
@@ -56,3 +57,32 @@ def test_state_equals_a_batch_over_everything_landed(spark, batches):
         "city", floor_time("observed_at", 3600).alias("window_start")).agg(
         F.count("*").alias("readings"), mean("temp_c").alias("avg_temp_c"),
         F.max("wind_speed_ms").alias("max_wind_speed_ms"), F.max("rain_1h_mm").alias("max_rain_1h_mm")))
+
+
+def test_warnings_equal_a_search_over_all_pairs(spark, sf_small):
+    raw, trips = read_table(spark, sf_small, "weather_raw"), read_table(spark, sf_small, "trips")
+    landing, out = scratch_path(spark, "landing"), scratch_path(spark, "warnings")
+    for k in (1, 0, 2):  # neither the order nor the split of what lands matters
+        raw.where(F.pmod(F.xxhash64("doc_id", "raw_json"), F.lit(3)) == k).write.parquet(f"{landing}/{k}")
+        warnings.run_warning_stream(spark, f"{landing}/*", trips, out).awaitTermination()
+    readings = ingest.accepted_rows(ingest.with_parsed(raw), ("raw_json",)).toPandas()
+    expected = {}
+    by_city = dict(tuple(readings.groupby("city")))
+    for trip in trips.where("departure_time IS NOT NULL AND origin_city IS NOT NULL").collect():
+        found = by_city.get(trip.origin_city)
+        if found is None:
+            continue
+        left = trip.departure_time
+        near = found[(found.observed_at >= left - dt.timedelta(hours=1)) & (found.observed_at <= left)
+                     & (found.updated_at < left)]
+        hits = []
+        for r in near.itertuples():
+            risks = [name for name, bad in (("High Wind", r.wind_speed_ms is not None and r.wind_speed_ms >= 10),
+                                            ("Heavy Rain", r.rain_1h_mm is not None and r.rain_1h_mm >= 5),
+                                            ("Low Visibility", r.visibility_m < 1000)) if bad]
+            if risks:
+                hits.append((r.updated_at.to_pydatetime(), r.doc_id, r.raw_json, r.observed_at.to_pydatetime(), risks))
+        if hits:
+            first = min(hits)
+            expected[trip.trip_id] = (trip.origin_city, left, first[0], first[3], first[4])
+    assert expected and {r.trip_id: tuple(r)[1:] for r in warnings.trip_warnings(spark, out).collect()} == expected
