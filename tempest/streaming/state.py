@@ -133,22 +133,20 @@ def _run(rows: DataFrame, out_dir: str, name: str, trigger: str | None) -> Strea
     return (writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)).start()
 
 
-def run_state_streams(spark: SparkSession, landing_dir: str, out_dir: str, trigger: str | None = None,
-                      max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Keep documents and hours under ``out_dir`` current from the landing folder.
+def run_document_stream(spark: SparkSession, landing_dir: str, out_dir: str, trigger: str | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the documents under ``out_dir`` current from the landing folder.
 
-    Without ``trigger`` both streams take what has landed and stop; with one, such
-    as ``"15 minutes"``, they are returned running.
+    Without ``trigger`` the stream takes what has landed and stops; with one, such
+    as ``"15 minutes"``, it keeps running.
     """
-    out_dir = out_dir.rstrip("/")
-    documents = _run(_changes(landed_stream(spark, landing_dir, max_files_per_trigger)), out_dir, "documents", trigger)
-    if not trigger:
-        documents.awaitTermination()
+    return _run(_changes(landed_stream(spark, landing_dir, max_files_per_trigger)), out_dir, "documents", trigger)
+
+
+def run_hour_stream(spark: SparkSession, out_dir: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep the hours under ``out_dir`` current from its documents, which must have been started."""
     changes = spark.readStream.schema(CHANGE).parquet(f"{out_dir}/documents")
-    hours = _run(_hours(changes), out_dir, "hours", trigger)
-    if not trigger:
-        hours.awaitTermination()
-    return [documents, hours]
+    return _run(_hours(changes), out_dir, "hours", trigger)
 
 
 def staged_documents(spark: SparkSession, out_dir: str) -> DataFrame:

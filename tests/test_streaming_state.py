@@ -43,7 +43,8 @@ def test_state_equals_a_batch_over_everything_landed(spark, batches):
     for k in range(batches):  # each run starts anew from the checkpoint of the one before
         part = spark.createDataFrame(rows[k * size:(k + 1) * size], WEATHER_RAW)
         part.coalesce(1).write.parquet(f"{landing}/{k}")
-        state.run_state_streams(spark, f"{landing}/*", out)
+        state.run_document_stream(spark, f"{landing}/*", out).awaitTermination()
+        state.run_hour_stream(spark, out).awaitTermination()
     staged = ingest.stage_raw_latest(spark.createDataFrame(rows, WEATHER_RAW))
     _same(state.staged_documents(spark, out), staged)
 
