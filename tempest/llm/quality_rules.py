@@ -1,12 +1,14 @@
 """Quality rules whose cutoffs carry a statistical guarantee.
 
-A rule rejects documents on which a measure exceeds a cutoff. Cutoffs are not
-set by hand: labelled holdout documents of good quality show how many each
-cutoff would wrongly reject, and a cutoff is only used if an exact binomial
-bound keeps the true rate of false rejections under a limit. The bound is
-applied for each stratum (language) apart and corrected for the number of
-cutoffs tried. Where labels are too few for a guarantee, the rule stays off.
-Everything runs as Spark SQL expressions.
+A rule rejects documents on which a measure exceeds a cutoff. How strict the
+cutoffs may be is not set by hand: labelled holdout documents of good quality
+show how many each setting of all rules would wrongly reject, and a setting is
+only used if an exact binomial bound keeps the true rate of false rejections
+under a limit. Settings are tested from lax to strict, up to the first that
+fails; tests in a fixed order need no correction for their number. Each stratum
+(language) is tested apart, with a correction for the number of strata. Where
+labels are too few for a guarantee, the rules stay off. Everything runs as
+Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -18,15 +20,16 @@ from tempest.llm.storage import saved
 from tempest.llm.wordcolumns import bound, split_words
 from tempest.sources.tables import read_table
 
-#: Measures that rules test, as SQL over the counted columns, and the cutoffs tried.
+#: Measures that rules test, as SQL over the counted columns, and the strictest cutoff of each.
 RULES = {
-    "symbols per word": "n_symbols / n_words",
-    "share of repeated words": "n_repeat_words / n_words",
-    "repeated lines per word": "n_dup_lines / n_words",
-    "exclamation marks per word": "n_marks / n_words",
-    "characters per word": "word_chars / n_words / 100",
+    "symbols per word": ("n_symbols / n_words", 0.1),
+    "share of repeated words": ("n_repeat_words / n_words", 0.2),
+    "repeated lines per word": ("n_dup_lines / n_words", 0.02),
+    "exclamation marks per word": ("n_marks / n_words", 0.1),
+    "characters per word": ("word_chars / n_words", 10),
 }
-CUTOFFS = [0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7, 1.0, 1.5]
+#: Settings in the order of their tests: the strictest cutoffs times such a factor.
+SETTINGS = [8, 4, 3, 2, 1.5, 1.25, 1]
 FALSE_REJECTIONS = 0.05
 ERROR_CHANCE = 0.05
 
@@ -34,24 +37,17 @@ ERROR_CHANCE = 0.05
 def _repeat_words(words: Column) -> Column:
     """Words inside windows of three words that occur twice or more in the text.
 
-    Each window's hash shares a 64-bit value with its place, so that sorting
-    plain numbers brings equal windows together; full hashes then confirm.
+    Sorting the windows' hashes with their places brings equal windows together.
     """
-    place = 0xFFFFFF
-
     def positions(hashes: Column) -> Column:
-        keyed = F.sort_array(F.transform(hashes, lambda h, i: F.shiftleft(
-            F.shiftright(h, 24), 24).bitwiseOR(i.cast("long"))))
+        keyed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
         return bound(keyed, lambda k: F.sort_array(F.array_distinct(F.flatten(F.filter(
             F.zip_with(F.slice(k, 1, F.size(k) - 1), F.slice(k, 2, F.size(k) - 1),
-                       lambda a, b: F.when(
-                           hashes[a.bitwiseAND(place).cast("int")]
-                           == hashes[b.bitwiseAND(place).cast("int")],
-                           F.array(a.bitwiseAND(place), b.bitwiseAND(place)))),
+                       lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["place"], b["place"]))),
             lambda pair: pair.isNotNull())))))
 
     def covered(starts: Column) -> Column:
-        following = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.lit(1 << 40)))
+        following = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.lit(2**31 - 1)))
         return F.aggregate(F.zip_with(starts, following, lambda a, b: F.least(b - a, F.lit(3))),
                            F.lit(0).cast("long"), lambda total, n: total + n)
 
@@ -96,35 +92,30 @@ def _at_most(k: Column, n: Column, rate: float) -> Column:
         F.sequence(F.lit(1).cast("long"), F.greatest(k, F.lit(1))), start, add, lambda s: s["total"]))
 
 
-def _rule_values() -> Column:
-    return F.array(*[F.struct(F.lit(name).alias("rule"), F.expr(sql).alias("value"))
-                     for name, sql in RULES.items()])
+def _excess() -> dict[str, Column]:
+    """Each rule's measure as a multiple of its strictest cutoff."""
+    return {name: F.expr(measure) / cutoff for name, (measure, cutoff) in RULES.items()}
 
 
-def guaranteed_cutoffs(measures: DataFrame, labels: DataFrame) -> DataFrame:
-    """The strictest admissible cutoff of each rule and stratum.
+def guaranteed_settings(measures: DataFrame, labels: DataFrame) -> DataFrame:
+    """The strictest admissible ``setting`` of each stratum; none where no setting is.
 
     ``labels`` has ``doc_id`` and ``quality``; documents of quality 1 are the
-    holdout. With probability 0.95, all cutoffs together wrongly reject at
-    most 5 % of good documents in every stratum.
+    holdout. With probability 0.95, the rules wrongly reject at most 5 % of
+    good documents in every stratum.
     """
     good = labels.filter("quality = 1").select("doc_id").distinct()
-    strata = measures.select("stratum").distinct().count()
-    tests = max(1, strata * len(RULES) * len(CUTOFFS))
-    rate = FALSE_REJECTIONS / len(RULES)
-    counts = (
-        measures.filter("not base_failed").join(good, "doc_id", "left_semi")
-        .select("stratum", F.explode(_rule_values()).alias("r")).select("stratum", "r.*")
-        .groupBy("stratum", "rule")
-        .agg(F.count("*").alias("n"),
-             F.array(*[F.struct(F.lit(c).alias("cutoff"),
-                                F.count(F.when(F.col("value") > c, 1)).alias("k"))
-                       for c in CUTOFFS]).alias("tried"))
-        .select("stratum", "rule", "n", F.explode("tried").alias("t"))
-        .select("stratum", "rule", "n", "t.*"))
-    return (counts.filter(F.col("k") < F.col("n") * rate)
-            .filter(_at_most(F.col("k"), F.col("n"), rate) <= ERROR_CHANCE / tests)
-            .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
+    holdout = measures.filter("not base_failed").join(good, "doc_id", "left_semi")
+    strata = max(1, holdout.select("stratum").distinct().count())
+    rejected = [F.struct(F.lit(float(s)).alias("setting"), F.count(F.when(F.col("excess") > s, 1)).alias("k"))
+                for s in SETTINGS]
+    # A stricter setting rejects no fewer documents, so those that pass come before the first that fails.
+    return (holdout.select("stratum", F.greatest(*_excess().values()).alias("excess"))
+            .groupBy("stratum").agg(F.count("*").alias("n"), F.array(*rejected).alias("tried"))
+            .select("stratum", "n", F.inline("tried"))
+            .filter(F.col("k") < F.col("n") * FALSE_REJECTIONS)
+            .filter(_at_most(F.col("k"), F.col("n"), FALSE_REJECTIONS) <= ERROR_CHANCE / strata)
+            .groupBy("stratum").agg(F.min("setting").alias("setting")))
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -138,13 +129,10 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
         .withColumn("stratum", F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")),
         "measures")
-    cutoffs = (guaranteed_cutoffs(measures, labels).groupBy("stratum")
-               .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
-    broken = F.transform(
-        F.filter(_rule_values(), lambda r: r["value"] > F.col("cutoffs")[r["rule"]]),
-        lambda r: r["rule"])
-    return (measures.join(cutoffs, "stratum", "left")
-            .withColumn("rules", F.when(~F.col("base_failed") & F.col("cutoffs").isNotNull(), broken)
+    broken = F.array_compact(F.array(*[F.when(excess > F.col("setting"), F.lit(name))
+                                       for name, excess in _excess().items()]))
+    return (measures.join(guaranteed_settings(measures, labels), "stratum", "left")
+            .withColumn("rules", F.when(~F.col("base_failed"), broken)
                         .otherwise(F.array().cast("array<string>")))
             .withColumn("kept", ~F.col("base_failed") & (F.size("rules") == 0))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

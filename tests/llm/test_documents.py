@@ -161,9 +161,40 @@ def test_measures_of_quality_rules(spark, docs, texts):
         for k in range(len(w) - 2):
             if counts[tuple(w[k:k + 3])] > 1:
                 covered |= {k, k + 1, k + 2}
+        lines = [x for x in (text or "").split("\n") if re.search(SPACE, x)]
         assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words) == (
             len(w), sum(map(len, w)), len(covered))
-        assert got[i].kept == (not got[i].base_failed)  # too few labels for any guarantee
+        assert got[i].n_symbols == len(re.findall(r"[#*$%&|<>]", text or ""))
+        assert got[i].n_dup_lines == len(lines) - len(set(lines))
+        assert got[i].base_failed == (len(w) < 50 or 100 * len(covered) > 50 * len(w))
+
+
+def test_counts_of_symbols_and_repeated_lines(spark):
+    text = "# a | b\n# a | b\n \n \nc < d > e $5 100%\n# a | b"
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    rows = quality_rules.apply_quality_rules(docs, labels).collect()
+    assert [(r.n_symbols, r.n_dup_lines, r.kept) for r in rows] == [(10, 2, False)] * 2
+
+
+def test_quality_settings_keep_false_rejections_under_the_limit(spark):
+    # In "lax" strata, 1 % of good documents exceed the strictest symbol cutoff; in "strict" ones 8 % do,
+    # but only 1 % exceed twice that cutoff. "few" has too few labels for any guarantee.
+    rng, rows = random.Random(3), []
+    for k in range(20):
+        for kind, shares in (("lax", (0.01, 0.0)), ("strict", (0.08, 0.01))):
+            for _ in range(600):
+                draw = rng.random()
+                symbols = 25 if draw < shares[1] else 11 if draw < shares[0] else 0
+                rows.append((len(rows), f"{kind}{k}", symbols))
+    rows += [(len(rows) + k, "few", 0) for k in range(50)]
+    measures = spark.createDataFrame(rows, "doc_id long, stratum string, n_symbols long").selectExpr(
+        "*", "100L n_words", "0L n_repeat_words", "0L n_dup_lines", "0L n_marks", "500L word_chars", "false base_failed")
+    labels = measures.selectExpr("doc_id", "1 quality")
+    got = {r.stratum: r.setting for r in quality_rules.guaranteed_settings(measures, labels).collect()}
+    assert "few" not in got
+    assert {got[f"lax{k}"] for k in range(20)} == {1.0}
+    assert {got[f"strict{k}"] for k in range(20)} == {1.25}
 
 
 def test_benchmark_items_are_found(spark, texts):
