@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tempest.llm.frequent import frequent_keys, in_parts, sample_of
 from tempest.llm.storage import saved
 from tempest.llm.textkernel import (
     pieces,
@@ -279,10 +280,11 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     nothing, nor do rows without ``doc_id``.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    by_name = Window.partitionBy("name").orderBy("doc_id")
+    frequent = frequent_keys(_names(sample_of(docs)), "name", "doc_id")
+    by_name = Window.partitionBy("name", "part").orderBy("doc_id")
     shared = saved(
-        _names(docs)
-        .withColumn("other", F.lag("doc_id").over(by_name).isNotNull()
+        in_parts(_names(docs), frequent, "name", "doc_id")
+        .withColumn("other", F.col("frequent") | F.lag("doc_id").over(by_name).isNotNull()
                     | F.lead("doc_id").over(by_name).isNotNull())
         .filter("twice or other").groupBy("doc_id")
         .agg(F.collect_list("name").alias("shared"), F.min("name").alias("family"),
