@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tempest.llm.frequent import frequent_keys, in_parts, sample_of
+from tempest.llm.storage import saved
 from tempest.llm.textkernel import (
     Words,
     mix,
@@ -30,6 +32,7 @@ from tempest.llm.textkernel import (
     stretch_hashes,
     window_sums,
 )
+from tempest.llm.wordcolumns import broadcast_if_small
 from tempest.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -84,19 +87,22 @@ def _chosen(names: np.ndarray, wanted: list[int] | None) -> np.ndarray:
 
 
 def _listed(docs: DataFrame, windows: bool) -> DataFrame:
-    """Distinct names in each document: representatives, or windows whose representative is ``shared``."""
+    """Distinct names in each document: representatives, or windows.
+
+    Where ``docs`` has a column ``shared``, only windows with such a representative count.
+    """
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             words = Words(batch.column("text"))
             places, own, symbols = window_names(words)
             limits = np.searchsorted(places, words.bounds)
-            wanted = batch.column("shared").to_pylist() if windows else None
+            wanted = batch.column("shared").to_pylist() if "shared" in batch.schema.names else None
             found, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 part = slice(limits[i], limits[i + 1])
                 values = symbols[part]
                 if windows:
-                    values = own[part][_chosen(values, wanted[i])] if wanted[i] else values[:0]
+                    values = own[part] if wanted is None else own[part][_chosen(values, wanted[i])]
                 if doc_id is not None and len(values):
                     values = np.unique(values).view(np.int64)
                     found.append(values)
@@ -107,15 +113,26 @@ def _listed(docs: DataFrame, windows: bool) -> DataFrame:
     return docs.mapInArrow(names, "name long, doc_id long")
 
 
-def _named_elsewhere(names: DataFrame, alias: str, earlier: bool) -> DataFrame:
-    """Names of each row that another one has, or one with a smaller ``doc_id``."""
-    by_name = Window.partitionBy("name").orderBy("doc_id")
-    if earlier:
-        other = F.first("doc_id").over(by_name) < F.col("doc_id")
-    else:
-        other = F.lag("doc_id").over(by_name).isNotNull() | F.lead("doc_id").over(by_name).isNotNull()
-    return (names.withColumn("other", other).filter("other")
-            .groupBy("doc_id").agg(F.collect_list("name").alias(alias)))
+def _named_twice(names: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The names of each document that another row has, too, as ``shared``."""
+    by_name = Window.partitionBy("name", "part").orderBy("doc_id")
+    other = F.col("frequent") | F.lag("doc_id").over(by_name).isNotNull() | F.lead("doc_id").over(by_name).isNotNull()
+    return (in_parts(names, frequent, "name", "doc_id").withColumn("other", other).filter("other")
+            .groupBy("doc_id").agg(F.collect_list("name").alias("shared")))
+
+
+def _named_earlier(names: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The names of each document that one with a smaller ``doc_id`` has, as ``repeated``.
+
+    The first owners in the parts of a frequent name are few; the first of them is the name's.
+    """
+    by_name = Window.partitionBy("name", "part").orderBy("doc_id")
+    found = saved(in_parts(names, frequent, "name", "doc_id")
+                  .withColumn("earlier", F.first("doc_id").over(by_name) < F.col("doc_id"))
+                  .filter("earlier or frequent").select("name", "doc_id", "earlier"), "windows")
+    firsts = found.filter("not earlier").groupBy("name").agg(F.min("doc_id").alias("least"))
+    return (found.join(broadcast_if_small(firsts), "name", "left").filter("earlier or doc_id > least")
+            .groupBy("doc_id").agg(F.collect_list("name").alias("repeated")))
 
 
 def _keep_rest() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -156,9 +173,14 @@ def remove_repeated_words(docs: DataFrame) -> DataFrame:
     without ``doc_id``.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    shared = _named_elsewhere(_listed(docs, windows=False), "shared", earlier=False)
+    sample = sample_of(docs)
+
+    def frequent(windows: bool) -> DataFrame:
+        return frequent_keys(_listed(sample, windows), "name", "doc_id")
+
+    shared = _named_twice(_listed(docs, windows=False), frequent(windows=False))
     windows = _listed(docs.join(shared, "doc_id", "left"), windows=True)
-    repeated = _named_elsewhere(windows, "repeated", earlier=True)
+    repeated = _named_earlier(windows, frequent(windows=True))
     return docs.join(repeated, "doc_id", "left").mapInArrow(
         _keep_rest(), "doc_id long, n_words long, n_removed long, text string")
 
