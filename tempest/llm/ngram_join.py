@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tempest.llm.frequent import frequent_keys, in_parts, sample_of
 from tempest.llm.storage import saved
 from tempest.llm.textkernel import mix, pieces, shingle_sets
 from tempest.operators.components import components
@@ -111,19 +112,21 @@ def _missing(percent: int) -> F.Column:
     return F.expr(f"n_shingles * {100 - percent} div 100")
 
 
-def _linkable(tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linkable(tokens: DataFrame, frequent: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Sets of which enough tested tokens occur in other sets, with two ``signatures``.
 
+    ``frequent`` tokens are known to occur in several sets.
+
     A signature is a min-hash over the shared tokens alone: an edit that no
     other text has can't set a near copy apart from its family.
     """
-    by_token = Window.partitionBy("token").orderBy("owner")
+    by_token = Window.partitionBy("token", "part").orderBy("owner")
     whole = by_token.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shared = (
-        tokens.withColumn("previous", F.lag("owner").over(by_token))
+        in_parts(tokens, frequent, "token", "owner").withColumn("previous", F.lag("owner").over(by_token))
         .withColumn("least", F.first("owner").over(whole))
         .withColumn("most", F.last("owner").over(whole))
-        .filter("tested and least <> most and (previous is null or previous <> owner)")
+        .filter("tested and (frequent or least <> most) and (previous is null or previous <> owner)")
         .groupBy(F.col("owner").alias("set_key"))
         .agg(F.count("*").alias("n_shared"),
              F.array(F.min("token"), F.min(F.xxhash64("token"))).alias("signatures")))
@@ -262,13 +265,18 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 80,
     keys = ["set_key", "set_check", "n_shingles"]
     sets = (profiles.filter("n_shingles > 0 and doc_id is not null").groupBy(keys)
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_tested").alias("n_tested")))
-    linkable = _linkable(_tokens(docs, width, percent, fold, CORPUS_SHARE), sets, percent)
+
+    def linkable_of(docs: DataFrame, sets: DataFrame, share: float, key: str | None = None) -> DataFrame:
+        frequent = frequent_keys(_tokens(sample_of(docs), width, percent, fold, share, key), "token", "owner")
+        return _linkable(_tokens(docs, width, percent, fold, share, key), frequent, sets, percent)
+
+    linkable = linkable_of(docs, sets, CORPUS_SHARE)
     texts = saved(docs.join(linkable.select("doc_id", "n_shingles"), "doc_id"), "linkable")
 
     # the same test on all tokens, among what is left
     left = texts.select("doc_id", "n_shingles", F.col("doc_id").alias("set_key"),
                         F.col("n_shingles").alias("n_tested"))
-    left = _linkable(_tokens(texts, width, percent, fold, 1, "doc_id"), left, percent)
+    left = linkable_of(texts, left, 1, "doc_id")
     texts = saved(texts.join(left.select("doc_id", "signatures"), "doc_id"), "similar")
 
     def compared(rows: DataFrame) -> DataFrame:
