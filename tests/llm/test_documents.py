@@ -206,6 +206,26 @@ def test_benchmark_items_are_found(spark, texts):
     assert got == {(i, 1) for i, t in texts.items() if t and passage in t}
 
 
+def test_four_fifths_of_an_item_decide(spark):
+    """Parts of items inside long documents, one shingle below the threshold and just at it."""
+    sizes = [10, 15, 50, 63, 64, 200]  # shingles of each item
+    items = {n: [f"i{n}w{k}" for k in range(n + 4)] for n in sizes}
+    filler, rows, expected = [f"f{k}" for k in range(3000)], [], set()
+    for n, words in items.items():
+        least = -(-n * 4 // 5)
+        for shared in (least - 1, least):
+            for start in (0, n - shared):  # the start or the end of the item
+                if shared == least:
+                    expected.add((len(rows), n, n, shared))
+                rows.append((len(rows), " ".join(filler + words[start:start + shared + 4] + filler)))
+        half = least // 2  # two pieces apart from each other
+        expected.add((len(rows), n, n, least))
+        rows.append((len(rows), " ".join(words[:half + 4] + filler + words[n - (least - half):])))
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = decontaminate.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Personal data and secrets below are made up for the test.
     mails = [f"user.{k}@mail.example.com" for k in range(300)]
@@ -301,6 +321,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum((r.score >= toxicity.THRESHOLD) != (r.toxic == 1) for r in got) <= 2
 
 
+def test_toxicity_learns_which_terms_go_together(spark):
+    """No weights of single words can tell these pairs apart: each class has every word once."""
+    counts = {("amber", "birch", 1): 300, ("cedar", "delta", 1): 300, ("amber", "delta", 0): 100,
+              ("cedar", "birch", 0): 100, ("plain", "words", 0): 800}
+    rows = [(f"{a} {b}", label) for (a, b, label), n in counts.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    pairs = spark.createDataFrame([(f"{a} {b}", label) for a, b, label in counts], "text string, toxic int")
+    scored = toxicity.score_toxicity(pairs, toxicity.fit_toxicity(docs)).collect()
+    assert min(r.score for r in scored if r.toxic) > 0.7 > 0.3 > max(r.score for r in scored if not r.toxic)
+
+
 @pytest.mark.parametrize("filler", [None, "a b c d e"])
 def test_toxicity_trains_on_a_fair_sample(spark, filler, monkeypatch):
     monkeypatch.setattr(toxicity, "TRAINING_DOCUMENTS", 200)
