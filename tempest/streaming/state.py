@@ -2,135 +2,97 @@
 
 Two streams follow each other, each with its own checkpoint:
 
-1. Landed payloads are keyed by ``doc_id``. The state holds each document's
-   present version; a newer one is logged as a change, with the place in time
-   of the version it replaces.
-2. Changes are keyed by city and hour of observation. The state holds the
-   documents of that hour, so a revised, moved or now unusable document updates
-   its hours without any history being read. Each update logs the hour anew,
-   with a version number.
-
-A batch costs what it brings, whatever has landed before: the state lies in
-Spark's state store, split by key, and a busy city is split by hour. Versions
-decide, not the order of arrival, so results don't depend on batches, and
-observations count at any age. The logs are written by Spark's file sink, which
-neither loses nor repeats rows over a restart; readers take the newest version
-of each key.
+1. Landed payloads are grouped by ``doc_id``. The state holds each document's
+   last version and every hour of a city that one of its versions observed. A
+   batch logs the documents that it touches.
+2. Logged documents are grouped by the hours they name. The state holds the
+   documents of each hour, so a revised, moved or now unusable document updates
+   its hours without any history being read. Each update logs the hour anew.
+
+Both are plain aggregations, so the state stays inside Spark's state store, split
+by key, and no row passes through Python. A batch costs what it brings, whatever
+has landed before, and a busy city is split by hour. Versions decide, not the
+order of arrival, so results don't depend on batches, and observations count at
+any age. Logs are partitioned by batch: a replayed batch replaces what it wrote,
+and readers take the newest entry of each key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tempest.functions.payload import FIELD_NAMES
 from tempest.functions.time import floor_time
-from tempest.operators.keyed import upsert_latest
+from tempest.operators.aggregate import mean
+from tempest.operators.keyed import first_per_key, upsert_latest
 from tempest.plans import ingest
+from tempest.streaming.jobs import BATCH, start_batches
 from tempest.streaming.landing import landed_stream
 
 SNAPSHOT = ("temp_c decimal(18,6), feels_like_c decimal(18,6), humidity_pct int, wind_speed_ms decimal(18,6), "
             "rain_1h_mm decimal(18,6), condition_main string, condition_description string")
 SNAPSHOT_VALUES = [part.split()[0] for part in SNAPSHOT.split(", ")]
-CHANGE = ("doc_id string, version long, updated_at timestamp_ntz, raw_json string, city string, "
-          f"observed_at timestamp_ntz, {SNAPSHOT}, old_city string, old_observed_at timestamp_ntz")
-DOCUMENT = f"doc_id string, version long, updated_at timestamp_ntz, observed_at timestamp_ntz, {SNAPSHOT}"
-HOUR = ("city string, hour timestamp_ntz, version long, readings long, avg_temp_c double, "
-        "max_wind_speed_ms decimal(18,6), max_rain_1h_mm decimal(18,6), last_updated timestamp_ntz, " + SNAPSHOT)
+DOCUMENT = ("doc_id string, updated_at timestamp_ntz, raw_json string, city string, observed_at timestamp_ntz, "
+            f"{SNAPSHOT}, places array<struct<city: string, hour: timestamp_ntz>>, {BATCH} long")
+HOUR = ("city string, hour timestamp_ntz, readings long, avg_temp_c double, max_wind_speed_ms decimal(18,6), "
+        f"max_rain_1h_mm decimal(18,6), last_updated timestamp_ntz, {SNAPSHOT}, {BATCH} long")
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class DocumentVersions(StatefulProcessor):
-    """The last version of one document, by landing time, then by body."""
-
-    def init(self, handle) -> None:
-        self.current = handle.getValueState("current", "version long, updated_at timestamp_ntz, raw_json string, "
-                                                       "city string, observed_at timestamp_ntz")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        newest = max(rows, key=lambda row: (row.updated_at, row.raw_json.encode()))
-        old = self.current.get() if self.current.exists() else (0, None, None, None, None)
-        if old[0] and (newest.updated_at, newest.raw_json.encode()) <= (old[1], old[2].encode()):
-            return
-        version = old[0] + 1
-        self.current.update((version, newest.updated_at, newest.raw_json, newest.city, newest.observed_at))
-        yield Row(doc_id=key[0], version=version, updated_at=newest.updated_at, raw_json=newest.raw_json,
-                  city=newest.city, observed_at=newest.observed_at, **{c: newest[c] for c in SNAPSHOT_VALUES},
-                  old_city=old[3], old_observed_at=old[4])
-
-
-class HourOfCity(StatefulProcessor):
-    """The documents that observed one city in one hour, and what they add up to.
-
-    Of several documents for one time the first landed counts, as in a load.
-    A document that left keeps its version, so that a late copy can't bring it back.
-    """
-
-    def init(self, handle) -> None:
-        self.hour = handle.getValueState("hour", f"version long, documents array<struct<{_typed(DOCUMENT)}>>")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        version, known = self.hour.get() if self.hour.exists() else (0, [])
-        documents = {doc[0]: tuple(doc) for doc in known}
-        for row in rows:
-            if row.doc_id not in documents or documents[row.doc_id][1] < row.version:
-                documents[row.doc_id] = tuple(row[c] for c in DOCUMENT_COLUMNS)
-        self.hour.update((version + 1, list(documents.values())))
-        first: dict = {}
-        for doc in sorted((d for d in documents.values() if d[3]), key=lambda d: (d[2], d[0].encode())):
-            first.setdefault(doc[3], Row(*DOCUMENT_COLUMNS)(*doc))
-        present = lambda name: [doc[name] for doc in first.values() if doc[name] is not None]
-        last = first[max(first)] if first else None
-        temps = present("temp_c")
-        yield Row(city=key[0], hour=key[1], version=version + 1, readings=len(first),
-                  avg_temp_c=float(sum(temps)) / len(temps) if temps else None,
-                  max_wind_speed_ms=max(present("wind_speed_ms"), default=None),
-                  max_rain_1h_mm=max(present("rain_1h_mm"), default=None),
-                  last_updated=last and last.observed_at, **{c: last and last[c] for c in SNAPSHOT_VALUES})
-
-
-DOCUMENT_COLUMNS = [part.split()[0] for part in DOCUMENT.split(", ")]
-
+def _place() -> Column:
+    return F.struct("city", floor_time("observed_at", 3600).alias("hour"))
 
-def _typed(fields: str) -> str:
-    """``name type`` pairs as they stand inside ``struct<...>``."""
-    return ", ".join(part.replace(" ", ":", 1) for part in fields.split(", "))
 
-
-def _changes(landed: DataFrame) -> DataFrame:
-    """Versions that replace others; ``city`` is NULL where the document can't be loaded."""
+def _documents(landed: DataFrame) -> DataFrame:
+    """The last version of each document and the ``places`` of all its versions;
+    ``city`` is NULL where the last one can't be loaded."""
     parsed = ingest.with_parsed(landed)
     usable = F.col("reject_reason").isNull()
     city = F.substring("city", 1, ingest.MAX_CITY_LENGTH)
     rows = (parsed.select("doc_id", "raw_json", "updated_at", "reject_reason", *FIELD_NAMES)
             .select("doc_id", "raw_json", "updated_at", F.when(usable, city).alias("city"),
                     F.when(usable, F.col("observed_at")).alias("observed_at"), *SNAPSHOT_VALUES))
-    return rows.groupBy("doc_id").transformWithState(DocumentVersions(), CHANGE, "append", "none")
-
-
-def _hours(changes: DataFrame) -> DataFrame:
-    """Hours of a city as they stand after each change."""
-    place = lambda city, time: F.struct(F.col(city).alias("city"), floor_time(time, 3600).alias("hour"))
-    here, before = place("city", "observed_at"), place("old_city", "old_observed_at")
-    moved = F.col("old_city").isNotNull() & ~before.eqNullSafe(here)
-    values = [c for c in DOCUMENT_COLUMNS if c != "observed_at"]
-    rows = changes.select(
-        F.explode(F.array_compact(F.array(
-            F.when(F.col("city").isNotNull(), F.struct(here.alias("place"), F.col("observed_at"))),
-            F.when(moved, F.struct(before.alias("place"), F.lit(None).cast("timestamp_ntz").alias("observed_at")))))
-        ).alias("own"), *values)
-    return (rows.select("own.place.*", "own.observed_at", *values)
-            .groupBy("city", "hour").transformWithState(HourOfCity(), HOUR, "append", "none"))
-
+    rows = ingest.keep_rows(rows, F.lit(True))  # keeps the optimizer from moving the parser into the aggregate
+    last = F.struct("updated_at", "raw_json", "city", "observed_at", *SNAPSHOT_VALUES)
+    return (rows.groupBy("doc_id")
+            .agg(F.max(last).alias("last"), F.collect_set(F.when(F.col("city").isNotNull(), _place())).alias("places"))
+            .select("doc_id", "last.*", "places"))
+
+
+def _hours(documents: DataFrame) -> DataFrame:
+    """The ``documents`` of each hour of a city, one entry per change. A document that
+    left keeps an entry without values, so that an older one can't bring it back."""
+    stays = F.col("place").eqNullSafe(_place())
+    entry = F.struct("doc_id", BATCH, "updated_at", *[F.when(stays, F.col(c)).alias(c)
+                                                      for c in ("observed_at", *SNAPSHOT_VALUES)])
+    return (documents.withColumn("place", F.explode("places"))
+            .select(F.col("place.city").alias("city"), F.col("place.hour").alias("hour"), entry.alias("entry"))
+            .groupBy("city", "hour").agg(F.collect_set("entry").alias("documents")))
+
+
+def _hour_values(hours: DataFrame) -> DataFrame:
+    """What the documents of each hour add up to. Of several documents for one time
+    the first landed counts, as in a load."""
+    values = ["observed_at", *SNAPSHOT_VALUES]
+    entries = hours.select("city", "hour", F.explode("documents").alias("entry")).select("city", "hour", "entry.*")
+    present = upsert_latest(entries, ["city", "hour", "doc_id"], [BATCH], ["updated_at", *values])
+    first = first_per_key(present, ["city", "hour", "observed_at"], ["updated_at", "doc_id"], SNAPSHOT_VALUES)
+    return (first.groupBy("city", "hour")
+            .agg(F.count("observed_at").alias("readings"), mean("temp_c").alias("avg_temp_c"),
+                 F.max("wind_speed_ms").alias("max_wind_speed_ms"), F.max("rain_1h_mm").alias("max_rain_1h_mm"),
+                 F.max(F.struct(F.col("observed_at").alias("last_updated"), *SNAPSHOT_VALUES)).alias("last"))
+            .select("city", "hour", "readings", "avg_temp_c", "max_wind_speed_ms", "max_rain_1h_mm", "last.*"))
+
+
+def _run(rows: DataFrame, out_dir: str, name: str, trigger: str | None, finish=lambda batch: batch) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (finish(batch).withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(f"{out_dir}/{name}"))
 
-def _run(rows: DataFrame, out_dir: str, name: str, trigger: str | None) -> StreamingQuery:
     rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    writer = (rows.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/{name}")
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"))
-    return (writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)).start()
+    return start_batches(rows, write, f"{out_dir}/_checkpoints/{name}", trigger, "update")
 
 
 def run_document_stream(spark: SparkSession, landing_dir: str, out_dir: str, trigger: str | None = None,
@@ -140,25 +102,24 @@ def run_document_stream(spark: SparkSession, landing_dir: str, out_dir: str, tri
     Without ``trigger`` the stream takes what has landed and stops; with one, such
     as ``"15 minutes"``, it keeps running.
     """
-    return _run(_changes(landed_stream(spark, landing_dir, max_files_per_trigger)), out_dir, "documents", trigger)
+    return _run(_documents(landed_stream(spark, landing_dir, max_files_per_trigger)), out_dir, "documents", trigger)
 
 
 def run_hour_stream(spark: SparkSession, out_dir: str, trigger: str | None = None) -> StreamingQuery:
     """Keep the hours under ``out_dir`` current from its documents, which must have been started."""
-    changes = spark.readStream.schema(CHANGE).parquet(f"{out_dir}/documents")
-    return _run(_hours(changes), out_dir, "hours", trigger)
+    documents = spark.readStream.schema(DOCUMENT).parquet(f"{out_dir}/documents")
+    return _run(_hours(documents), out_dir, "hours", trigger, _hour_values)
 
 
 def staged_documents(spark: SparkSession, out_dir: str) -> DataFrame:
     """The last version of each document."""
-    log = spark.read.schema(CHANGE).parquet(f"{out_dir}/documents")
-    return upsert_latest(log, ["doc_id"], ["version"], ["raw_json", "updated_at"])
+    return ingest.stage_raw_latest(spark.read.schema(DOCUMENT).parquet(f"{out_dir}/documents"))
 
 
 def _present_hours(spark: SparkSession, out_dir: str) -> DataFrame:
     log = spark.read.schema(HOUR).parquet(f"{out_dir}/hours")
-    values = [c for c in log.columns if c not in ("city", "hour", "version")]
-    return upsert_latest(log, ["city", "hour"], ["version"], values).where("readings > 0")
+    values = [c for c in log.columns if c not in ("city", "hour", BATCH)]
+    return upsert_latest(log, ["city", "hour"], [BATCH], values).where("readings > 0")
 
 
 def hourly_stats(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -60,6 +60,13 @@ def test_state_equals_a_batch_over_everything_landed(spark, batches):
         F.max("wind_speed_ms").alias("max_wind_speed_ms"), F.max("rain_1h_mm").alias("max_rain_1h_mm")))
 
 
+def test_no_landed_row_passes_through_python(spark):
+    documents = state._documents(spark.createDataFrame(_payloads(), WEATHER_RAW))
+    hours = state._hours(documents.withColumn(state.BATCH, F.lit(0)))
+    plan = hours._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Aggregate") == 2 and "Python" not in plan and "TransformWithState" not in plan
+
+
 def test_warnings_equal_a_search_over_all_pairs(spark, sf_small):
     raw, trips = read_table(spark, sf_small, "weather_raw"), read_table(spark, sf_small, "trips")
     landing, out = scratch_path(spark, "landing"), scratch_path(spark, "warnings")
