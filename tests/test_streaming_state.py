@@ -13,6 +13,7 @@ from tempest.schemas import WEATHER_RAW
 from tempest.session import scratch_path
 from tempest.sources.tables import read_table
 from tempest.streaming import state, warnings
+from tempest.streaming.landing import landed_stream
 
 START = dt.datetime(2025, 11, 1)
 
@@ -67,6 +68,19 @@ def test_no_landed_row_passes_through_python(spark):
     assert plan.count("Aggregate") == 2 and "Python" not in plan and "TransformWithState" not in plan
 
 
+def test_rows_of_one_landed_file_are_spread_over_tasks(spark):
+    landing = scratch_path(spark, "landing")
+    spark.createDataFrame(_payloads(), WEATHER_RAW).coalesce(1).write.parquet(landing)
+    plan = landed_stream(spark, landing)._jdf.queryExecution().analyzed().toString()
+    assert "RepartitionByExpression [doc_id" in plan
+
+
+def test_warnings_parse_each_payload_once(spark, sf_tiny):
+    found = warnings.first_warnings(read_table(spark, sf_tiny, "weather_raw"), read_table(spark, sf_tiny, "trips"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and "variant" in line.lower()]
+
+
 def test_warnings_equal_a_search_over_all_pairs(spark, sf_small):
     raw, trips = read_table(spark, sf_small, "weather_raw"), read_table(spark, sf_small, "trips")
     landing, out = scratch_path(spark, "landing"), scratch_path(spark, "warnings")
