@@ -81,6 +81,14 @@ def test_warnings_parse_each_payload_once(spark, sf_tiny):
     assert not [line for line in plan if "Filter" in line and "variant" in line.lower()]
 
 
+def test_a_stream_without_warnings_gives_none(spark, sf_tiny):
+    landing, out = scratch_path(spark, "landing"), scratch_path(spark, "warnings")
+    spark.createDataFrame(_payloads(), WEATHER_RAW).coalesce(1).write.parquet(landing)
+    trips = read_table(spark, sf_tiny, "trips").limit(0)
+    warnings.run_warning_stream(spark, landing, trips, out).awaitTermination()
+    assert warnings.trip_warnings(spark, out).collect() == []
+
+
 def test_warnings_equal_a_search_over_all_pairs(spark, sf_small):
     raw, trips = read_table(spark, sf_small, "weather_raw"), read_table(spark, sf_small, "trips")
     landing, out = scratch_path(spark, "landing"), scratch_path(spark, "warnings")
