@@ -15,8 +15,10 @@ linked pairs of a large family of near copies. The join works in these steps:
    nearly all of a family of near copies, however large, in linear time.
 4. Each family found so, and each group of sets without links, is a group of
    the token-group matrix, which holds its token union. The tokens a set shares
-   with the union of another group bound its overlap with every member. Only
-   groups whose bound reaches the threshold are opened, and there the exact
+   with the union of another group bound its overlap with every member. So do the
+   tokens that no other set has: a set with many of them can only link with one that
+   has few, and many near copies that just miss each other don't look for each other.
+   Only groups whose bounds reach the threshold are opened, and there the exact
    similarity with each member decides.
 5. Links are reduced to one edge a set and group, which keeps connectivity,
    and connected components give each document its class.
@@ -113,7 +115,7 @@ def _missing(percent: int) -> F.Column:
 
 
 def _linkable(tokens: DataFrame, frequent: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Sets of which enough tested tokens occur in other sets, with two ``signatures``.
+    """Sets of which enough tested tokens occur in other sets (``n_shared``), with two ``signatures``.
 
     ``frequent`` tokens are known to occur in several sets.
 
@@ -131,7 +133,7 @@ def _linkable(tokens: DataFrame, frequent: DataFrame, sets: DataFrame, percent:
         .agg(F.count("*").alias("n_shared"),
              F.array(F.min("token"), F.min(F.xxhash64("token"))).alias("signatures")))
     return (sets.join(shared, "set_key")
-            .filter(F.col("n_shared") >= F.col("n_tested") - _missing(percent)).drop("n_shared"))
+            .filter(F.col("n_shared") >= F.col("n_tested") - _missing(percent)))
 
 
 def _dealt(sets: DataFrame, which: int) -> DataFrame:
@@ -151,18 +153,22 @@ def _qualifying(tokens: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
     smaller group finds the other, so a large family doesn't look for its stragglers.
     A group that qualifies has one of any tokens that are more than a partner
     can lack, so only each set's tokens in the fewest groups look for groups.
+    Tokens that a member shares with no set at all (``least_own`` in each member, or
+    more) add to the union of a pair, which rules out further groups.
     All tested tokens then give the bound.
     """
-    matrix = tokens.join(homes.select("doc_id", "size", "home"), "doc_id").select("token", "size", "home").distinct()
+    matrix = (tokens.join(homes.select("doc_id", "size", "home", "least_own"), "doc_id")
+              .select("token", "size", "home", "least_own").distinct())
     tested = tokens.filter("tested").select("doc_id", "token")
     sets = homes.join(tested.groupBy("doc_id").agg(F.count("*").alias("n_tested")), "doc_id")
     rarest = Window.partitionBy("doc_id").orderBy("n_homes", "token")
     candidates = (
         tested.join(matrix.groupBy("token").agg(F.count("*").alias("n_homes")), "token")
         .withColumn("place", F.row_number().over(rarest))
-        .join(sets.select("doc_id", "n_shingles", F.struct("size", "home").alias("own")), "doc_id")
+        .join(sets.select("doc_id", "n_shingles", "n_shared", F.struct("size", "home").alias("own")), "doc_id")
         .filter((F.col("place") <= _missing(percent) + 1) & (F.col("n_homes") > 1))
-        .join(matrix, "token").filter(F.struct("size", "home") > F.col("own")).select("doc_id", "home").distinct())
+        .join(matrix, "token").filter(F.struct("size", "home") > F.col("own"))
+        .filter(F.expr(f"{percent} * (n_shingles + least_own) <= 100 * n_shared")).select("doc_id", "home").distinct())
     return (candidates.join(tested, "doc_id").join(matrix, ["token", "home"])
             .groupBy("doc_id", "home").agg(F.count("*").alias("n_bound"))
             .join(sets.select("doc_id", "n_shingles", "n_tested"), "doc_id")
@@ -277,7 +283,7 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 80,
     left = texts.select("doc_id", "n_shingles", F.col("doc_id").alias("set_key"),
                         F.col("n_shingles").alias("n_tested"))
     left = linkable_of(texts, left, 1, "doc_id")
-    texts = saved(texts.join(left.select("doc_id", "signatures"), "doc_id"), "similar")
+    texts = saved(texts.join(left.select("doc_id", "n_shared", "signatures"), "doc_id"), "similar")
 
     def compared(rows: DataFrame) -> DataFrame:
         """Links found in ``home``, ``member``, ``doc_id``: one edge a set and group."""
@@ -294,10 +300,11 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 80,
     # A large family is then one group; other sets stay in the group they were compared in.
     large = family.groupBy("root").agg(F.count("*").alias("n")).filter(F.col("n") >= GROUP_SIZE // 4).select("root")
     home = F.when(F.col("root").isNull(), F.col("home")).otherwise(F.xxhash64("root"))
-    homes = saved(texts.select("doc_id", "n_shingles").join(dealt[0].select("doc_id", "home"), "doc_id")
+    homes = saved(texts.select("doc_id", "n_shingles", "n_shared").join(dealt[0].select("doc_id", "home"), "doc_id")
                   .join(family.join(large, "root"), "doc_id", "left")
-                  .select("doc_id", "n_shingles", home.alias("home")), "homes")
-    homes = homes.join(homes.groupBy("home").agg(F.count("*").alias("size")), "home")
+                  .select("doc_id", "n_shingles", "n_shared", home.alias("home")), "homes")
+    homes = homes.join(homes.groupBy("home").agg(
+        F.count("*").alias("size"), F.min(F.col("n_shingles") - F.col("n_shared")).alias("least_own")), "home")
     tokens = saved(_tokens(texts, width, percent, fold, GROUP_SHARE, "doc_id")
                    .withColumnRenamed("owner", "doc_id"), "tokens")
     opened = saved(_qualifying(tokens, homes, percent), "opened")

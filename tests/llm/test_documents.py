@@ -97,6 +97,27 @@ def test_a_large_family_opens_few_groups(spark, monkeypatch):
     assert sum(opened) <= 160
 
 
+def test_near_misses_do_not_look_for_each_other(spark, monkeypatch):
+    """Texts of one origin with too many words of their own to link open no groups."""
+    monkeypatch.setattr(ngram_join, "GROUP_SIZE", 8)
+    opened, save = [], ngram_join.saved
+
+    def counted(df, name):
+        table = save(df, name)
+        opened.extend([table.count()] * (name == "opened"))
+        return table
+
+    monkeypatch.setattr(ngram_join, "saved", counted)
+    rng = random.Random(4)
+    texts = []
+    for i in range(80):
+        edits = {20 * k + rng.randrange(12) for k in range(6)}
+        texts.append((i, " ".join(f"edit{i}x{k}" if k in edits else f"w{k}" for k in range(200))))
+    got = ngram_join.ngram_classes(spark.createDataFrame(texts, "doc_id long, text string"), 4, 85)
+    assert sorted(r.component_id for r in got.collect()) == list(range(80))
+    assert opened == [0]
+
+
 def test_one_of_each_class_stays(spark):
     text, other, third = (" ".join(f"{c}{k}" for k in range(40)) for c in "abc")
     rows = [(1, text), (1, text), (2, text), (3, other), (3, other), (4, None), (None, text), (None, None),
