@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,6 +155,13 @@ def test_load_report_law(spark, sf_small):
     assert loaded - read_table(spark, sf_small, "weather_readings").count() == r.inserted
 
 
+def test_parser_is_small_enough_for_the_jvm_to_compile(spark, sf_tiny):
+    plan = I.with_parsed(I._raw(spark, sf_tiny))._jdf.queryExecution().executedPlan()
+    code = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenString(plan)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_batchwise_rebuild_first_run_fixes_values(spark):
     run1 = dt.datetime(2025, 11, 1, 12, 3)
     run2 = dt.datetime(2025, 11, 1, 12, 20)
