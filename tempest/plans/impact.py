@@ -202,4 +202,4 @@ def outdated_readings_audit(stored: DataFrame, raw: DataFrame) -> DataFrame:
 
 def outdated_readings_audit_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return outdated_readings_audit(read_table(spark, folder, "weather_readings"),
-                                   read_table(spark, folder, "weather_raw"))
+                                   ingest.raw_by_document(spark, folder))

@@ -107,7 +107,7 @@ def load_folder(spark: SparkSession, folder: str, load_time: _dt.datetime, repla
         total.update({name: total[name] + counts[name] for name in COUNTS})
 
     if replay:
-        load(read_table(spark, folder, "weather_raw"))
+        load(ingest.raw_by_document(spark, folder))
         return total
     # As a pattern, the path may name a folder or a single file.
     landed = spark.readStream.schema(WEATHER_RAW).parquet(f"{table_path(folder, 'weather_raw')}*")

@@ -90,7 +90,7 @@ def daily_summary_refresh_from_tables(spark: SparkSession, folder: str) -> DataF
     stored = read_table(spark, folder, "weather_readings")
     path = scratch_path(spark, "daily-summary")
     _add_part(daily_sums(stored), path, "before")
-    candidates = ingest.load_candidates(ingest.stage_raw_latest(read_table(spark, folder, "weather_raw")))
+    candidates = ingest.load_candidates(ingest.stage_raw_latest(ingest.raw_by_document(spark, folder)))
     return refresh_daily_summary(ingest.new_readings(stored, candidates, ingest.DEFAULT_LOAD_TIME), path, "after")
 
 

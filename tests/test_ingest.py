@@ -162,6 +162,25 @@ def test_parser_is_small_enough_for_the_jvm_to_compile(spark, sf_tiny):
     assert sizes and max(sizes) <= 8000
 
 
+def test_load_report_parses_each_document_once(spark, sf_tiny):
+    plan = I.load_run_report_from_tables(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "parseJson" in line or "parse_json" in line]) == 1
+
+
+def test_load_report_counts_each_fate(spark):
+    rows = [("A_1", body(), T0), ("B_1", body(), T0), ("C_1", body(name="Accra"), T0), ("D_1", "{broken", T0),
+            ("E_1", body(name="Accra"), T0), ("F_1", "[]", T0)]
+    stored = I.load_readings(empty_readings(spark), raw_df(spark, rows[:1]), T0)
+    assert tuple(I.load_run_report(stored, raw_df(spark, rows)).first()) == (6, 2, 1, 2, 1)
+    assert tuple(I.load_run_report(stored, raw_df(spark, [])).first()) == (0, 0, 0, 0, 0)
+
+
+def test_larger_raw_tables_are_staged_in_more_tasks(spark, sf_tiny, monkeypatch):
+    rows = I._raw(spark, sf_tiny).count()
+    monkeypatch.setattr(I, "ROWS_PER_TASK", rows // 20)
+    assert I.raw_by_document(spark, sf_tiny).rdd.getNumPartitions() >= 20
+
+
 def test_batchwise_rebuild_first_run_fixes_values(spark):
     run1 = dt.datetime(2025, 11, 1, 12, 3)
     run2 = dt.datetime(2025, 11, 1, 12, 20)
